@@ -227,9 +227,13 @@ def moving_average(df: DataFrame, value: str = "rating", order: str = "seq", win
     block, so every trailing frame lies inside one bounded block.
     """
     numbered = with_ordinal(df.select(order, value), [order], "_ord")
-    own = numbered.withColumn("_blk", F.floor(F.col("_ord") / block_rows)).withColumn("_own", F.lit(True))
-    carry = (numbered.where(F.pmod(F.col("_ord"), F.lit(block_rows)) >= block_rows - (window - 1))
-             .withColumn("_blk", F.floor(F.col("_ord") / block_rows) + 1).withColumn("_own", F.lit(False)))
+    blk = F.floor(F.col("_ord") / block_rows)
+    own = numbered.withColumn("_blk", blk).withColumn("_own", F.lit(True))
+    # A row is context for the following blocks whose frames reach back to it.
+    last = F.floor((F.col("_ord") + (window - 1)) / block_rows)
+    carry = (numbered.where(last > blk)
+             .select(order, value, "_ord", F.explode(F.sequence(blk + 1, last)).alias("_blk"))
+             .withColumn("_own", F.lit(False)))
     both = own.unionByName(carry)
     w = Window.partitionBy("_blk").orderBy("_ord").rowsBetween(-(window - 1), 0)
     out = both.withColumn("_avg", F.avg(value).over(w)).where("_own")

@@ -294,37 +294,51 @@ def similar_items(vectors: DataFrame, n: int = 10, dims: int | None = None,
     return ranked.select("source_product_id", "recommended_product_id", "similarity_score", "rank")
 
 
-def similar_items_approx(vectors: DataFrame, n: int = 10, candidates_per_term: int = 64,
-                         top_terms: int = 8) -> DataFrame:
-    """Approximate top-n neighbours without all-pairs work.
-
-    Each product is posted under its ``top_terms`` heaviest terms; within a
-    posting list, products are ranked by their weight for that term and each
-    product is paired with the ``candidates_per_term`` products next to it in
-    that ranking (a sliding band, not a cap on the list: every product of
-    every list takes part). Candidate pairs are scored with their exact sparse
-    cosine and the best n kept. Work grows with products x terms x band width.
+def random_projection(vectors: DataFrame, dims: int = 128, seed: int = 17) -> DataFrame:
+    """Dense ``dims``-wide sketches of sparse rows by a seeded Gaussian projection.
+
+    Dot products of sketches approximate those of the sparse rows
+    (Johnson-Lindenstrauss). The projection matrix has one row per term index
+    (bounded by the vocabulary) and is broadcast.
+    """
+    spark = vectors.sparkSession
+    width = int(vectors.select(F.explode("idx").alias("i")).agg(F.max("i")).first()[0] or 0) + 1
+    mat = np.random.default_rng(seed).standard_normal((width, dims)) / math.sqrt(dims)
+    mat_b = spark.sparkContext.broadcast(mat)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def sketch(idx: pd.Series, w: pd.Series) -> pd.Series:
+        m = mat_b.value
+        return pd.Series([(np.asarray(ws, dtype=float) @ m[np.asarray(ix, dtype=int)]).tolist()
+                          for ix, ws in zip(idx, w)])
+    return vectors.select("product_id", F.sequence(F.lit(0), F.lit(dims - 1)).alias("idx"),
+                          sketch("idx", "w").alias("w"))
+
+
+def similar_items_approx(vectors: DataFrame, n: int = 10, dims: int = 256, candidates: int = 100,
+                         seed: int = 17, block_size: int = 4000) -> DataFrame:
+    """Approximate top-n neighbours: short-list on sketches, then exact rescoring.
+
+    Each sparse row is sketched to ``dims`` dense dimensions; the blocked
+    top-n join runs on the sketches (a fraction of the exact join's cost per
+    pair, and larger blocks) to short-list ``candidates`` per product; the
+    short-listed pairs are then scored with their exact sparse cosine and the
+    best n kept. Returned scores are exact; a true neighbour is missed only
+    when its sketch score falls outside the short list.
     """
-    entries = vectors.select("product_id", F.posexplode("idx").alias("_pos", "term"),
-                             "w").withColumn("weight", F.col("w")[F.col("_pos")]).drop("w", "_pos")
-    heavy = top_k_per_group(entries, ["product_id"],
-                            [F.col("weight").desc(), F.col("term").asc()], top_terms, rank_name="_r")
-    posted = with_ordinal(heavy.select("term", "weight", "product_id"),
-                          ["term", "weight", "product_id"], "_ord")
-    offsets = F.sequence(F.lit(1), F.lit(candidates_per_term))
-    left = posted.select("term", F.col("product_id").alias("a"),
-                         F.explode(offsets).alias("_d"), "_ord")
-    right = posted.select("term", F.col("product_id").alias("b"), F.col("_ord").alias("_ord_b"))
-    near = (left.withColumn("_ord_b", F.col("_ord") + F.col("_d"))
-            .join(right, ["term", "_ord_b"]).select("a", "b"))
-    cand = (near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    ent = entries.select("product_id", "term", "weight")
-    dots = (cand.join(ent.withColumnRenamed("product_id", "a").withColumnRenamed("weight", "wa"), "a")
-            .join(ent.withColumnRenamed("product_id", "b").withColumnRenamed("weight", "wb"),
-                  ["b", "term"])
+    short = similar_items(random_projection(vectors, dims, seed), n=candidates, dims=dims,
+                          block_size=block_size)
+    entries = (vectors.select("product_id", F.posexplode("idx").alias("_pos", "term"), "w")
+               .select("product_id", "term", F.col("w")[F.col("_pos")].alias("weight")))
+    cand = short.select(F.col("source_product_id").alias("a"), F.col("recommended_product_id").alias("b"))
+    ea = entries.select(F.col("product_id").alias("a"), "term", F.col("weight").alias("wa"))
+    eb = entries.select(F.col("product_id").alias("b"), "term", F.col("weight").alias("wb"))
+    dots = (cand.join(ea, "a").join(eb, ["b", "term"])
             .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("similarity_score")))
-    ranked = top_k_per_group(dots.withColumnRenamed("a", "source_product_id")
+    # Short-listed pairs sharing no term score 0; they still fill short lists.
+    scored = (cand.join(dots, ["a", "b"], "left")
+              .withColumn("similarity_score", F.coalesce("similarity_score", F.lit(0.0))))
+    ranked = top_k_per_group(scored.withColumnRenamed("a", "source_product_id")
                              .withColumnRenamed("b", "recommended_product_id"),
                              ["source_product_id"],
                              [round9("similarity_score").desc(),

@@ -27,7 +27,7 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, places) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
         seq = v.tolist() if hasattr(v, "tolist") else v
         if isinstance(seq, list):
@@ -53,11 +53,23 @@ def _norm(v, places):
     return v
 
 
+def _sort_key(row):
+    # Floats are rounded coarsely for ordering only, so a last-digit difference
+    # between engines cannot change which rows are paired for comparison.
+    def k(v):
+        if isinstance(v, float):
+            return ("f", round(v, 3))
+        if isinstance(v, tuple):
+            return ("t", tuple(k(x) for x in v))
+        return ("v", repr(v))
+    return tuple(k(v) for v in row)
+
+
 def rows_of(records, columns, places):
     out = []
     for rec in records:
-        out.append(tuple(_norm(rec[c], places) for c in columns))
-    return sorted(out, key=repr)
+        out.append(tuple(_norm(rec[c], 12) for c in columns))
+    return sorted(out, key=_sort_key)
 
 
 def spark_rows(df, places=6):
@@ -72,9 +84,27 @@ def duck_rows(con, sql, columns, places=6):
     return rows_of(recs, columns, places)
 
 
-def assert_same(df, con, sql, places=6):
-    cols, got = spark_rows(df, places)
-    want = duck_rows(con, sql, cols, places)
+def close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def assert_same(df, con, sql, tol=1e-6, loose=None):
+    """Spark rows of ``df`` equal the SQL rows, floats within ``tol``.
+
+    ``loose`` maps column names to a larger tolerance, for columns rounded to
+    a few places where the two engines' summation order can move a value
+    across a rounding boundary.
+    """
+    cols, got = spark_rows(df)
+    want = duck_rows(con, sql, cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    tols = [(loose or {}).get(c, tol) for c in cols]
     for a, b in zip(got, want):
-        assert a == b, f"first difference:\n spark {a}\n  sql  {b}\n columns {cols}"
+        ok = all(close(x, y, t) for x, y, t in zip(a, b, tols))
+        assert ok, f"first difference:\n spark {a}\n  sql  {b}\n columns {cols}"
