@@ -11,8 +11,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, tabs and carriage returns included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from both ends of text: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+_SPACE_CHARS = " \t\n\x0b\x0c\r"
 
 
 def col_(c) -> Column:
@@ -21,7 +22,7 @@ def col_(c) -> Column:
 
 def strip(c) -> Column:
     """Remove surrounding white space (``trim`` alone leaves tabs)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.btrim(col_(c), F.lit(_SPACE_CHARS))
 
 
 def empty_to_null(c) -> Column:

@@ -8,6 +8,7 @@ shuffle), and ordinals are computed per range bucket.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,15 +58,28 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor never recomputes upstream work)
+    and fixes nondeterministic values such as partition ids; unlike an RDD
+    checkpoint it computes the data once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
                  buckets: int | None = None) -> DataFrame:
     """Zero-based position of each row in ``order``, without a global window.
 
     Rows are range-partitioned on ``order`` and sorted inside each bucket;
-    the bucket contents are written to the checkpoint folder so that every
-    later read sees the same buckets, then each bucket's starting offset
-    (one row per bucket) is broadcast. ``order`` should be unique or nearly
-    so, since equal keys share a bucket.
+    each row records its bucket and a position inside it, and the result is
+    materialised so every later read sees the same buckets. Then each
+    bucket's starting offset (one row per bucket) is broadcast. ``order``
+    should be unique or nearly so, since equal keys share a bucket.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,8 +87,7 @@ def with_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
                 .sortWithinPartitions(*order)
                 .withColumn("_bucket", F.spark_partition_id())
                 .withColumn("_mono", F.monotonically_increasing_id()))
-    checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ordinal")
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"),
                                           F.min("_mono").alias("_first"))
     # One row per bucket, so this ordered window is tiny.

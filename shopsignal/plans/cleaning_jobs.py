@@ -20,9 +20,9 @@ from shopsignal.sources.tables import write_table
 
 CLEAN_RATINGS_SQL = r"""
 WITH s AS (
-  SELECT seq, regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS user_id,
-         regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS product_id,
-         TRY_CAST(regexp_replace(rating, '^\s+|\s+$', '', 'g') AS DOUBLE) AS rating, time, category
+  SELECT seq, trim(user_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS user_id,
+         trim(product_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS product_id,
+         TRY_CAST(trim(rating, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS DOUBLE) AS rating, time, category
   FROM user_ratings),
 p AS (SELECT * FROM s WHERE user_id <> 'unknown' AND user_id <> '' AND product_id <> ''),
 f AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY seq) = 1)
@@ -32,9 +32,9 @@ WHERE rating IS NOT NULL AND isfinite(rating) AND rating BETWEEN 1 AND 5
 
 CLEAN_CATALOG_SQL = r"""
 WITH s AS (
-  SELECT seq, regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS product_id,
-         regexp_replace(description, '^\s+|\s+$', '', 'g') AS description, price,
-         regexp_replace(category, '^\s+|\s+$', '', 'g') AS category, rating
+  SELECT seq, trim(product_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS product_id,
+         trim(description, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS description, price,
+         trim(category, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS category, rating
   FROM listings)
 SELECT seq, product_id, description, price, category, rating FROM s
 QUALIFY row_number() OVER (PARTITION BY product_id, description
@@ -51,9 +51,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY seq) = 1
 
 RATING_CLEANING_REPORT_SQL = r"""
 WITH s AS (
-  SELECT seq, regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS user_id,
-         regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS product_id,
-         TRY_CAST(regexp_replace(rating, '^\s+|\s+$', '', 'g') AS DOUBLE) AS rating
+  SELECT seq, trim(user_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS user_id,
+         trim(product_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS product_id,
+         TRY_CAST(trim(rating, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS DOUBLE) AS rating
   FROM user_ratings),
 t AS (
   SELECT *, CASE WHEN user_id = 'unknown' THEN 'unknown_user'
@@ -94,9 +94,9 @@ FROM c
 
 RATING_PREP_SQL = r"""
 WITH s AS (
-  SELECT seq, regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS user_id,
-         regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS product_id,
-         TRY_CAST(regexp_replace(rating, '^\s+|\s+$', '', 'g') AS DOUBLE) AS parsed
+  SELECT seq, trim(user_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS user_id,
+         trim(product_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS product_id,
+         TRY_CAST(trim(rating, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS DOUBLE) AS parsed
   FROM user_ratings),
 v AS (SELECT seq, user_id, product_id, CASE WHEN isfinite(parsed) THEN parsed END AS parsed
       FROM s WHERE user_id <> '' AND product_id <> ''),

@@ -20,7 +20,7 @@ from shopsignal.sources.tables import write_table
 # ---------------------------------------------------------------------------
 
 REVIEW_DUMP_INGEST_SQL = r"""
-WITH s AS (SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM dump_lines),
+WITH s AS (SELECT line_no, trim(line, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS t FROM dump_lines),
 r AS (SELECT line_no, t, coalesce(max(CASE WHEN t = '' THEN line_no END)
                                   OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING), -1) AS rec FROM s),
 f AS (SELECT rec, line_no, t,

@@ -129,7 +129,7 @@ FROM s LEFT JOIN m USING (user_id) LEFT JOIN a USING (user_id)
 """.replace("{clean_ratings}", CLEAN_RATINGS_SQL).replace("{activity}", ACTIVITY_LEVELS_SQL)
 
 PRODUCT_ATTRIBUTES_SQL = r"""
-WITH r AS (SELECT seq, regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS product_id, price, rating
+WITH r AS (SELECT seq, trim(product_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS product_id, price, rating
            FROM listings),
 l AS (SELECT * FROM r WHERE product_id <> '' AND (price IS NOT NULL OR rating IS NOT NULL)
       QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY seq DESC) = 1)

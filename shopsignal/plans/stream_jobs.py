@@ -77,9 +77,9 @@ FROM l
 """
 
 RATING_EVENT_PUBLISH_SQL = r"""
-WITH s AS (SELECT seq, regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS u,
-                  regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS p,
-                  TRY_CAST(regexp_replace(rating, '^\s+|\s+$', '', 'g') AS DOUBLE) AS r, normalized_rating
+WITH s AS (SELECT seq, trim(user_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS u,
+                  trim(product_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS p,
+                  TRY_CAST(trim(rating, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS DOUBLE) AS r, normalized_rating
            FROM user_ratings),
 t AS (SELECT *, CASE WHEN u IS NULL OR u = '' OR p IS NULL OR p = '' THEN 'incomplete'
                      WHEN r IS NULL OR NOT isfinite(r) THEN 'non_numeric' END AS reason FROM s)
