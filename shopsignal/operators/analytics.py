@@ -223,8 +223,10 @@ def moving_average(df: DataFrame, value: str = "rating", order: str = "seq", win
     """Trailing mean over ``window`` rows in ``order``; null until the window is full.
 
     Rows get a distributed ordinal and fall into blocks of ``block_rows``;
-    each block also receives the last ``window - 1`` rows of the previous
-    block, so every trailing frame lies inside one bounded block.
+    each block also receives the ``window - 1`` rows before it, so every
+    trailing frame lies inside one bounded block. Trailing sums are running
+    sums minus the running sum ``window`` rows back, so each block is one
+    pass however wide the window.
     """
     numbered = with_ordinal(df.select(order, value), [order], "_ord")
     blk = F.floor(F.col("_ord") / block_rows)
@@ -235,9 +237,14 @@ def moving_average(df: DataFrame, value: str = "rating", order: str = "seq", win
              .select(order, value, "_ord", F.explode(F.sequence(blk + 1, last)).alias("_blk"))
              .withColumn("_own", F.lit(False)))
     both = own.unionByName(carry)
-    w = Window.partitionBy("_blk").orderBy("_ord").rowsBetween(-(window - 1), 0)
-    out = both.withColumn("_avg", F.avg(value).over(w)).where("_own")
-    return out.select(order, value, F.when(F.col("_ord") >= window - 1, F.col("_avg"))
+    # Running sums are incremental (one pass per block); the trailing sum is the
+    # difference with the running sum ``window`` rows earlier.
+    w = Window.partitionBy("_blk").orderBy("_ord")
+    run = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    out = (both.withColumn("_run", run)
+           .withColumn("_sum", F.col("_run") - F.coalesce(F.lag("_run", window).over(w), F.lit(0.0)))
+           .where("_own"))
+    return out.select(order, value, F.when(F.col("_ord") >= window - 1, F.col("_sum") / window)
                       .alias("moving_avg"))
 
 
