@@ -136,6 +136,24 @@ def recommendation_batch_run(spark: SparkSession, data_dir: str, out_dir: str,
     return report
 
 
+def content_hybrid_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid lists whose content scores come from the review dump's own similar-items edges."""
+    return scoring_tables(common.raw(spark, data_dir, "user_ratings"),
+                          common.cf_candidates(spark, data_dir), content_edges(spark, data_dir)).recs
+
+
+def als_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS against the training mean on a seeded 10% holdout of the clean history (RMSE)."""
+    return als_holdout_rmse(common.clean_ratings(spark, data_dir))
+
+
+def batch_run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row report of a whole batch run (accuracy, business figures, grade, counts)."""
+    out = stream_jobs.scratch_table(spark, "batch_report")
+    recommendation_batch_run(spark, data_dir, out)
+    return spark.read.json(f"{out}/report")
+
+
 def recommendation_batch_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole batch run into a fresh folder under the checkpoint folder; returns the lists."""
     out = stream_jobs.scratch_table(spark, "batch_run")
