@@ -106,6 +106,26 @@ def code_ids(df: DataFrame, id_col: str, code_col: str) -> DataFrame:
     return with_ordinal(ids, [id_col], code_col)
 
 
+def code_id_pairs(df: DataFrame, first: str, second: str) -> tuple[DataFrame, DataFrame]:
+    """Codes of two id columns (e.g. users and products) from one ordinal pass.
+
+    Both id sets are numbered together, keyed by their column, and each
+    code is the ordinal minus the first ordinal of its column.
+    """
+    ids = (df.select(F.lit(0).alias("_kind"), F.col(first).alias("_id"))
+           .union(df.select(F.lit(1).alias("_kind"), F.col(second).alias("_id")))
+           .where(F.col("_id").isNotNull()).distinct())
+    numbered = with_ordinal(ids, ["_kind", "_id"], "_ord")
+    starts = numbered.groupBy("_kind").agg(F.min("_ord").alias("_start"))
+    coded = numbered.join(F.broadcast(starts), "_kind").withColumn(
+        "_code", F.col("_ord") - F.col("_start"))
+    a = coded.where(F.col("_kind") == 0).select(F.col("_id").alias(first),
+                                                F.col("_code").alias(first.replace("_id", "_idx")))
+    b = coded.where(F.col("_kind") == 1).select(F.col("_id").alias(second),
+                                                F.col("_code").alias(second.replace("_id", "_idx")))
+    return a, b
+
+
 def quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str],
               exact: bool = True, accuracy: int = 100000) -> DataFrame:
     """One-row table of quantiles with linear interpolation.

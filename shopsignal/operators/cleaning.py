@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import is_finite, minmax, round_half_even, strip, text_to_double
-from shopsignal.functions.grouping import attach, code_ids, keep_first
+from shopsignal.functions.grouping import attach, code_id_pairs, keep_first
 
 CLEANING_RULES = ["unknown_user", "empty_id", "duplicate_pair", "invalid_rating", "kept"]
 
@@ -139,6 +139,19 @@ def purchase_range_violations(clean: DataFrame) -> DataFrame:
             "bad_helpfulness_values"))
 
 
+def impute_mean(df: DataFrame, col: str) -> DataFrame:
+    """Replace nulls in ``col`` with the column's mean (a one-row aggregate)."""
+    mean = df.agg(F.avg(col).alias("_mean"))
+    return attach(df, mean).withColumn(col, F.coalesce(col, "_mean")).drop("_mean")
+
+
+def minmax_scale(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """(x - min) / (max - min) of ``col`` into ``out``; a constant column gives 0."""
+    bounds = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+    return (attach(df, bounds).withColumn(out or col, minmax(col, "_lo", "_hi", 0.0))
+            .drop("_lo", "_hi"))
+
+
 def prepare_ratings(raw: DataFrame) -> DataFrame:
     """Impute and scale ratings for the interaction matrix.
 
@@ -164,8 +177,7 @@ def interaction_matrix(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     Codes are zero-based positions in ascending text order of the id; an entry
     holds the sum of the pair's ratings.
     """
-    users = code_ids(ratings, "user_id", "user_idx")
-    products = code_ids(ratings, "product_id", "product_idx")
+    users, products = code_id_pairs(ratings, "user_id", "product_id")
     sums = ratings.groupBy("user_id", "product_id").agg(F.sum("rating").alias("rating"))
     entries = (sums.join(users, "user_id").join(products, "product_id")
                    .select("user_idx", "product_idx", "user_id", "product_id", "rating"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsignal.functions.grouping import materialize
 from shopsignal.operators import cleaning
 from shopsignal.plans import common
 from shopsignal.sources.tables import write_table
@@ -162,7 +163,8 @@ def rating_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse coded entries of the clean user-by-product rating matrix."""
-    entries, _, _ = cleaning.interaction_matrix(common.clean_ratings(spark, data_dir))
+    entries, _, _ = cleaning.interaction_matrix(
+        materialize(common.clean_ratings(spark, data_dir), "clean_ratings"))
     return entries
 
 

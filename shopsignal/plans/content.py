@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.grouping import materialize
 from shopsignal.operators import cleaning, content
 from shopsignal.plans import common
 from shopsignal.sources.dump import parse_review_dump
@@ -196,9 +197,8 @@ def tfidf_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsa_vectors_job(spark: SparkSession, data_dir: str, k: int = 150) -> DataFrame:
     """Latent product vectors by truncated SVD of the TF-IDF matrix, with explained variance."""
-    weights, vocab = content.tfidf(prepared_reviews(spark, data_dir))
-    weights = weights.persist()
-    vectors, ratio = content.lsa(weights, k=k)
+    weights, _ = content.tfidf(prepared_reviews(spark, data_dir))
+    vectors, ratio = content.lsa(materialize(weights, "tfidf"), k=k)
     return vectors.withColumn("explained_variance", F.lit(float(ratio)))
 
 
@@ -214,7 +214,8 @@ def category_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     weights, _ = content.tfidf(prepared_reviews(spark, data_dir))
-    return content.sparse_rows(weights)
+    # Sized, scanned for its width and joined block by block: compute it once.
+    return materialize(content.sparse_rows(weights), "tfidf_rows")
 
 
 def similar_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +232,7 @@ def combine_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined product vectors: LSA text, numeric and category blocks, weighted 0.6/0.3/0.1."""
     profiles = product_profiles_job(spark, data_dir)
     weights, _ = content.tfidf(prepared_reviews(spark, data_dir))
-    text, _ = content.lsa(weights.persist())
+    text, _ = content.lsa(materialize(weights, "tfidf"))
     return content.combine_features(text, content.numeric_features(profiles),
                                     content.category_features(profiles))
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shopsignal.config import ScoringConfig
+from shopsignal.functions.grouping import materialize
 from shopsignal.operators import cleaning, scoring
 
 
@@ -35,6 +36,10 @@ def scoring_tables(raw_ratings: DataFrame, cf: DataFrame, edges: DataFrame,
                    cfg: ScoringConfig = ScoringConfig(), exact_quartiles: bool = True,
                    ratings_are_clean: bool = False) -> ScoringTables:
     ratings = raw_ratings if ratings_are_clean else cleaning.clean_ratings(raw_ratings)
+    # The clean history feeds popularity, activity, profiles, exclusion and
+    # evaluation: write it once to the shared checkpoint folder instead of
+    # recomputing the keep-first aggregate for every consumer.
+    ratings = materialize(ratings, "clean_ratings")
     pop = scoring.popularity(ratings)
     levels = scoring.activity_levels(ratings, cfg)
     cf_norm = scoring.normalize_cf(cf, cfg, exact=exact_quartiles)

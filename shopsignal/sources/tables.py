@@ -36,6 +36,28 @@ TABLE_LAYOUTS: dict[str, list[tuple[str, T.DataType, bool]]] = {
 }
 
 
+# Column spellings accepted from upstream exports, mapped to the library's names.
+COLUMN_ALIASES = {
+    "userId": "user_id", "productId": "product_id", "predictedRating": "predicted_rating",
+    "profileName": "profile_name", "normalizedRating": "normalized_rating",
+}
+
+
+def standardize(df: DataFrame, kind: str | None = None) -> DataFrame:
+    """Rename camelCase id columns to snake_case and cast ids to text.
+
+    For neighbour edges (``kind='neighbours'``) a ``cb_score`` column is taken
+    as the similarity score when ``similarity_score`` is absent.
+    """
+    renames = {c: COLUMN_ALIASES[c] for c in df.columns
+               if c in COLUMN_ALIASES and COLUMN_ALIASES[c] not in df.columns}
+    if kind == "neighbours" and "similarity_score" not in df.columns and "cb_score" in df.columns:
+        renames["cb_score"] = "similarity_score"
+    out = df.withColumnsRenamed(renames) if renames else df
+    ids = [c for c in out.columns if c.endswith("_id") or c.endswith("product_id")]
+    return out.withColumns({c: F.col(c).cast("string") for c in ids}) if ids else out
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
@@ -56,7 +78,14 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for c, t, _ in layout:
         if c in have:
-            cols.append(F.col(c) if df.schema[c].dataType == t else F.col(c).cast(t).alias(c))
+            src = df.schema[c].dataType
+            if src == t:
+                cols.append(F.col(c))
+            elif isinstance(src, T.StringType):
+                # Text from CSV: unparsable values become null for cleaning to judge.
+                cols.append(F.col(c).try_cast(t).alias(c))
+            else:
+                cols.append(F.col(c).cast(t).alias(c))
         else:
             cols.append(F.lit(None).cast(t).alias(c))
     return df.select(*cols)

@@ -72,12 +72,16 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
 
 
 def decode_to_tables(spark: SparkSession, stream: DataFrame, out: str) -> tuple[str, str]:
-    """Decode a rating stream into ``events`` and quarantined ``rejects`` file tables."""
-    decoded = msg.decode_rating_events(stream)
-    events, rejects = f"{out}/events", f"{out}/rejects"
-    run_to_files(decoded.where("accepted"), events, f"{out}/_ckpt_events")
-    run_to_files(decoded.where(~F.col("accepted")), rejects, f"{out}/_ckpt_rejects")
-    return events, rejects
+    """Decode a rating stream into ``events`` and quarantined ``rejects`` file tables.
+
+    One checkpointed query writes every decoded message into a table
+    partitioned by outcome, so accepted events and rejects come from the same
+    exactly-once micro-batches.
+    """
+    decoded = msg.decode_rating_events(stream).withColumn(
+        "outcome", F.when(F.col("accepted"), "event").otherwise("reject"))
+    run_to_files(decoded, f"{out}/decoded", f"{out}/_ckpt_decoded", partition_by=["outcome"])
+    return f"{out}/decoded/outcome=event", f"{out}/decoded/outcome=reject"
 
 
 def track_activity(stream_events: DataFrame, out: str, checkpoint: str) -> None:

@@ -167,3 +167,20 @@ def test_density_matches_formula(spark):
     want = np.exp(-((grid[:, None] - arr[None, :]) ** 2) / (2 * h * h)).sum(1) / (len(arr) * h * math.sqrt(2 * math.pi))
     assert len(got) == 200
     assert np.allclose([g[1] for g in got], grid) and np.allclose([g[2] for g in got], want)
+
+
+def test_csv_round_trip_and_missing_columns(spark, tmp_path):
+    from shopsignal.sources.tables import MissingColumnsError, read_csv_table, write_table
+    # Made-up export rows with a leading-zero id and a non-numeric rating.
+    rows = [(1, "u1", "0012345678", "4.0", None, 1704067200, "Cables"),
+            (2, "u2", "B000000001", "abc", 0.8, None, None)]
+    df = spark.createDataFrame(rows, "seq long, user_id string, product_id string, rating string, "
+                                     "normalized_rating double, time long, category string")
+    write_table(df, str(tmp_path / "ratings"), "csv")
+    back = read_csv_table(spark, str(tmp_path / "ratings"), "user_ratings")
+    got = sorted(tuple(r) for r in back.collect())
+    assert got == [(1, "u1", "0012345678", "4.0", None, 1704067200, "Cables"),
+                   (2, "u2", "B000000001", "abc", 0.8, None, None)]
+    write_table(df.drop("rating"), str(tmp_path / "bad"), "csv")
+    with pytest.raises(MissingColumnsError, match="rating"):
+        read_csv_table(spark, str(tmp_path / "bad"), "user_ratings")
