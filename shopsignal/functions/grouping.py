@@ -8,6 +8,7 @@ shuffle), and ordinals are computed per range bucket.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -127,12 +128,16 @@ def code_id_pairs(df: DataFrame, first: str, second: str) -> tuple[DataFrame, Da
 
 
 def quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str],
-              exact: bool = True, accuracy: int = 100000) -> DataFrame:
+              exact: bool | str = True, accuracy: int = 100000) -> DataFrame:
     """One-row table of quantiles with linear interpolation.
 
-    Exact quantiles buffer the distinct values of ``c``: fine for counts and
-    ratings. For unbounded distinct doubles pass ``exact=False``.
+    ``exact=True`` uses ``percentile``, which buffers the distinct values of
+    ``c``: fine for counts and ratings. ``exact="select"`` is exact too but
+    bounded in memory for unbounded distinct doubles
+    (:func:`selected_quantiles`); ``exact=False`` is approximate.
     """
+    if exact == "select":
+        return selected_quantiles(df, c, probs, names, accuracy)
     if exact:
         aggs = [F.percentile(F.col(c), p).alias(n) for p, n in zip(probs, names)]
     else:
@@ -141,5 +146,49 @@ def quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str
     return df.agg(*aggs)
 
 
+def selected_quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str],
+                       accuracy: int = 100000) -> DataFrame:
+    """Exact linear-interpolation quantiles for columns with unbounded distinct values.
+
+    ``percentile`` keeps every distinct value in one final buffer. Here,
+    approximate quantiles at p -/+ 2/accuracy bracket each target rank; one
+    pass counts the values below and inside each bracket; the bracketed values
+    (about 4 / accuracy of the rows) get a distributed ordinal, and the two
+    values around each target rank are picked exactly. Only scalars reach the
+    Spark driver. A bracket that misses its rank widens to the whole range.
+    """
+    spark = df.sparkSession
+    vals = df.select(F.col(c).cast("double").alias("_x")).where(
+        F.col("_x").isNotNull() & ~F.isnan("_x"))
+    delta = 2.0 / accuracy
+    lows = [max(0.0, p - delta) for p in probs]
+    highs = [min(1.0, p + delta) for p in probs]
+    head = vals.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"),
+                    F.percentile_approx("_x", lows + highs, accuracy).alias("b")).first()
+    n = head["n"]
+    if n == 0:
+        return spark.createDataFrame([tuple([None] * len(probs))],
+                                     ", ".join(f"{nm} double" for nm in names))
+    k = len(probs)
+    brackets = [(head["b"][i], head["b"][k + i]) for i in range(k)]
+    counts = vals.agg(*[F.count_if(F.col("_x") < lo).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)],
+                      *[F.count_if(F.col("_x").between(lo, hi)).alias(f"i{i}")
+                        for i, (lo, hi) in enumerate(brackets)]).first()
+    results = []
+    for i, p in enumerate(probs):
+        h = p * (n - 1)
+        r0, r1 = int(math.floor(h)), int(math.ceil(h))
+        lo, hi = brackets[i]
+        below, inside = counts[f"b{i}"], counts[f"i{i}"]
+        if not (below <= r0 and below + inside > r1):
+            lo, hi, below = head["lo"], head["hi"], 0
+        window = with_ordinal(vals.where(F.col("_x").between(lo, hi)), ["_x"], "_o")
+        picked = {row["_o"]: row["_x"] for row in
+                  window.where(F.col("_o").isin([r0 - below, r1 - below])).collect()}
+        v0, v1 = picked[r0 - below], picked[r1 - below]
+        results.append(v0 + (h - r0) * (v1 - v0))
+    return spark.createDataFrame([tuple(results)], ", ".join(f"{nm} double" for nm in names))
+
+
 def entropy_bits(p: Column) -> Column:
     return -p * F.log2(p)

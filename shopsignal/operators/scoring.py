@@ -88,13 +88,15 @@ def adaptive_k(requests: DataFrame, levels: DataFrame, cfg: ScoringConfig = Scor
 
 
 def normalize_cf(cf: DataFrame, cfg: ScoringConfig = ScoringConfig(),
-                 exact: bool = True, accuracy: int = 100000) -> DataFrame:
+                 exact: bool | str = "select", accuracy: int = 100000) -> DataFrame:
     """Clip CF predictions to the quartile fence, min-max scale, keep those above the floor.
 
     The fence is [Q1 - f IQR, Q3 + f IQR] with f = ``cfg.cf_iqr_fence``; a
     constant column scales to 0.5. Null predictions are dropped; repeated rows
-    stay repeated. ``exact=False`` uses approximate quartiles, whose buffer
-    does not grow with the number of distinct predictions.
+    stay repeated. Quartiles are exact; the default method selects them by
+    distributed ordinal inside approximate brackets, so memory does not grow
+    with the number of distinct predictions. ``exact=False`` uses the
+    approximate quartiles alone.
     """
     valid = (cf.withColumn("predicted_rating", nan_to_null("predicted_rating"))
                .where(F.col("predicted_rating").isNotNull()))

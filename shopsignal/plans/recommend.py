@@ -33,7 +33,7 @@ class ScoringTables:
 
 
 def scoring_tables(raw_ratings: DataFrame, cf: DataFrame, edges: DataFrame,
-                   cfg: ScoringConfig = ScoringConfig(), exact_quartiles: bool = True,
+                   cfg: ScoringConfig = ScoringConfig(), exact_quartiles: bool | str = "select",
                    ratings_are_clean: bool = False) -> ScoringTables:
     ratings = raw_ratings if ratings_are_clean else cleaning.clean_ratings(raw_ratings)
     # The clean history feeds popularity, activity, profiles, exclusion and

@@ -240,3 +240,15 @@ def test_stream_restart_equals_batch(spark, sf_small):
     want = messages.decode_rating_events(raw)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_selected_quantiles_equal_numpy(spark):
+    from shopsignal.functions.grouping import selected_quantiles
+    rng = np.random.default_rng(1)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    for n in (1, 2, 7, 1000, 5001):
+        xs = rng.normal(size=n).round(3).tolist()
+        df = spark.createDataFrame([(x,) for x in xs], "x double")
+        # A coarse accuracy makes the brackets narrow, so the selection path is exercised.
+        got = selected_quantiles(df, "x", probs, list("abcdef"), accuracy=100).first()
+        assert np.allclose(list(got), np.quantile(xs, probs))
