@@ -147,7 +147,7 @@ def quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str
 
 
 def selected_quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str],
-                       accuracy: int = 100000) -> DataFrame:
+                       accuracy: int = 100000, buffer_rows: int = 1_000_000) -> DataFrame:
     """Exact linear-interpolation quantiles for columns with unbounded distinct values.
 
     ``percentile`` keeps every distinct value in one final buffer. Here,
@@ -156,6 +156,8 @@ def selected_quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Seq
     (about 4 / accuracy of the rows) get a distributed ordinal, and the two
     values around each target rank are picked exactly. Only scalars reach the
     Spark driver. A bracket that misses its rank widens to the whole range.
+    Inputs of at most ``buffer_rows`` values, whose distinct values fit one
+    buffer by that bound, use ``percentile`` directly.
     """
     spark = df.sparkSession
     vals = df.select(F.col(c).cast("double").alias("_x")).where(
@@ -169,6 +171,8 @@ def selected_quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Seq
     if n == 0:
         return spark.createDataFrame([tuple([None] * len(probs))],
                                      ", ".join(f"{nm} double" for nm in names))
+    if n <= buffer_rows:
+        return vals.agg(*[F.percentile("_x", p).alias(nm) for p, nm in zip(probs, names)])
     k = len(probs)
     brackets = [(head["b"][i], head["b"][k + i]) for i in range(k)]
     counts = vals.agg(*[F.count_if(F.col("_x") < lo).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)],

@@ -250,5 +250,5 @@ def test_selected_quantiles_equal_numpy(spark):
         xs = rng.normal(size=n).round(3).tolist()
         df = spark.createDataFrame([(x,) for x in xs], "x double")
         # A coarse accuracy makes the brackets narrow, so the selection path is exercised.
-        got = selected_quantiles(df, "x", probs, list("abcdef"), accuracy=100).first()
+        got = selected_quantiles(df, "x", probs, list("abcdef"), accuracy=100, buffer_rows=0).first()
         assert np.allclose(list(got), np.quantile(xs, probs))
