@@ -191,3 +191,58 @@ def _fill_activity() -> str:
 
 
 APPLY_INTERACTIONS_SQL = _fill_activity()
+
+TRACK_ACTIVITY_STREAM_SQL = f"""
+WITH d AS ({DECODE_RATING_EVENTS_SQL})
+SELECT user_id, count(*) AS events,
+       CASE WHEN count(*) >= 10 THEN 'high' WHEN count(*) >= 5 THEN 'medium' ELSE 'low' END AS activity_level
+FROM d WHERE accepted GROUP BY user_id
+"""
+
+_REC_MESSAGES = r"""
+m AS (SELECT partition, "offset", "timestamp", CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v
+      FROM topic_messages WHERE topic = 'recommendations'),
+o AS (SELECT * FROM m WHERE coalesce(json_type(v) = 'OBJECT', false))
+"""
+
+LATEST_RECOMMENDATIONS_SQL = f"""
+WITH {_REC_MESSAGES},
+top AS (SELECT * FROM o ORDER BY "timestamp" DESC, partition DESC, "offset" DESC LIMIT 50),
+x AS (SELECT *, CASE WHEN json_type(v, '$.recommendations') = 'ARRAY'
+                     THEN CAST(json_extract(v, '$.recommendations') AS JSON[]) END AS items FROM top)
+SELECT row_number() OVER (ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS message_rank,
+       partition, "offset",
+       CASE WHEN json_type(v, '$.user_id') = 'VARCHAR' THEN json_extract_string(v, '$.user_id')
+            ELSE 'Unknown' END AS user_id,
+       CAST(coalesce(len(items), 0) AS INTEGER) AS item_count,
+       list_transform(coalesce(items[1:5], []),
+                      lambda i: coalesce(json_extract_string(i, '$.product_id'), 'Unknown')) AS top_products,
+       list_transform(coalesce(items[1:5], []),
+                      lambda i: coalesce(TRY_CAST(json_extract_string(i, '$.score') AS DOUBLE), 0.0)) AS top_scores
+FROM x
+"""
+
+CLEAN_RECOMMENDATION_ITEMS_SQL = f"""
+WITH {_REC_MESSAGES},
+u AS (SELECT *, json_extract_string(v, '$.user_id') AS user_id FROM o
+      WHERE json_type(v, '$.user_id') = 'VARCHAR' AND json_extract_string(v, '$.user_id') <> ''
+        AND json_type(v, '$.recommendations') = 'ARRAY'),
+it AS (SELECT partition, "offset", "timestamp", user_id,
+              unnest(range(CAST(json_array_length(v, '$.recommendations') AS BIGINT))) AS position,
+              unnest(CAST(json_extract(v, '$.recommendations') AS JSON[])) AS i FROM u),
+f AS (SELECT partition, "offset", "timestamp", user_id, position,
+             CASE WHEN json_type(i, '$.product_id') IS NULL OR json_type(i, '$.product_id') = 'NULL' THEN NULL
+                  ELSE json_extract_string(i, '$.product_id') END AS product_id,
+             CASE WHEN json_type(i, '$.score') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                  THEN TRY_CAST(json_extract_string(i, '$.score') AS DOUBLE) END AS score,
+             CASE WHEN json_type(i, '$.cf_score') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                  THEN TRY_CAST(json_extract_string(i, '$.cf_score') AS DOUBLE) END AS cf_score,
+             CASE WHEN json_type(i, '$.cb_score') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                  THEN TRY_CAST(json_extract_string(i, '$.cb_score') AS DOUBLE) END AS cb_score,
+             CASE WHEN json_type(i, '$.popularity_score') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                  THEN TRY_CAST(json_extract_string(i, '$.popularity_score') AS DOUBLE) END AS popularity_score
+      FROM it)
+SELECT user_id, product_id, score, cf_score, cb_score, popularity_score, partition, "offset" FROM f
+WHERE score IS NOT NULL AND product_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY "timestamp", partition, "offset", position) = 1
+"""
