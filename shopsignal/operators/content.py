@@ -221,42 +221,57 @@ def combine_features(text: DataFrame, numeric: DataFrame, category: DataFrame,
 _PAIR_SCHEMA = "source_product_id string, recommended_product_id string, similarity_score double"
 
 
+def _local_top_n(sims: np.ndarray, lid: np.ndarray, rid: np.ndarray, n: int):
+    """Each left row's top-n right rows by (score rounded to 9 places desc, id asc), self excluded."""
+    order_r = np.argsort(rid, kind="stable")
+    rid_sorted = rid[order_r]
+    sims = sims[:, order_r]
+    out_s, out_r, out_v = [], [], []
+    for i in range(len(lid)):
+        row = sims[i]
+        cand = np.nonzero(rid_sorted != lid[i])[0]
+        if len(cand) == 0:
+            continue
+        # Stable lexsort: score descending, then position (ids are pre-sorted ascending).
+        pick = cand[np.lexsort((np.arange(len(cand)), -np.round(row[cand], 9)))[:n]]
+        out_s.extend([lid[i]] * len(pick))
+        out_r.extend(rid_sorted[pick].tolist())
+        out_v.extend(row[pick].tolist())
+    return out_s, out_r, out_v
+
+
 def _block_top_n(n: int, dims: int):
-    """applyInPandas body: exact top-n of left rows against right rows of one block pair."""
+    """applyInPandas body for one unordered block pair (i <= j).
+
+    Rows of block i (side 0) and block j (side 1) are multiplied once; the
+    product gives the local top-n of block i's rows over block j and, through
+    its transpose, of block j's rows over block i. A pair i == j holds one
+    side only and is multiplied with itself.
+    """
+    def dense(part):
+        m = np.zeros((len(part), dims))
+        for r, (ix, w) in enumerate(zip(part["idx"], part["w"])):
+            if ix is not None and len(ix):
+                m[r, np.asarray(ix, dtype=int)] = np.asarray(w, dtype=float)
+        return m
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["_side"] == 0]
         right = pdf[pdf["_side"] == 1]
-        if left.empty or right.empty:
+        if right.empty:
+            right = left
+        if left.empty:
             return pd.DataFrame({"source_product_id": [], "recommended_product_id": [],
                                  "similarity_score": []})
-
-        def dense(part):
-            m = np.zeros((len(part), dims))
-            for r, (ix, w) in enumerate(zip(part["idx"], part["w"])):
-                if ix is not None and len(ix):
-                    m[r, np.asarray(ix, dtype=int)] = np.asarray(w, dtype=float)
-            return m
-        sims = dense(left) @ dense(right).T
-        lid = left["product_id"].to_numpy()
-        rid = right["product_id"].to_numpy()
-        order_r = np.argsort(rid, kind="stable")
-        rid_sorted = rid[order_r]
-        sims = sims[:, order_r]
-        out_s, out_r, out_v = [], [], []
-        for i in range(len(lid)):
-            row = sims[i]
-            keep = rid_sorted != lid[i]
-            cand = np.nonzero(keep)[0]
-            if len(cand) == 0:
-                continue
-            scores = np.round(row[cand], 9)
-            # Sort by score descending, then id ascending (ids are pre-sorted).
-            pick = cand[np.lexsort((np.arange(len(cand)), -scores))[:n]]
-            out_s.extend([lid[i]] * len(pick))
-            out_r.extend(rid_sorted[pick].tolist())
-            out_v.extend(row[pick].tolist())
-        return pd.DataFrame({"source_product_id": out_s, "recommended_product_id": out_r,
-                             "similarity_score": out_v})
+        a, b = dense(left), dense(right)
+        sims = a @ b.T
+        lid, rid = left["product_id"].to_numpy(), right["product_id"].to_numpy()
+        s1, r1, v1 = _local_top_n(sims, lid, rid, n)
+        if right is not left:
+            s2, r2, v2 = _local_top_n(sims.T, rid, lid, n)
+            s1, r1, v1 = s1 + s2, r1 + r2, v1 + v2
+        return pd.DataFrame({"source_product_id": s1, "recommended_product_id": r1,
+                             "similarity_score": v1})
     return run
 
 
@@ -265,29 +280,28 @@ def similar_items(vectors: DataFrame, n: int = 10, dims: int | None = None,
     """Exact top-n cosine neighbours of every product, self excluded, ties by smaller id.
 
     ``vectors`` holds unit-length sparse rows (product_id, idx, w). Products are
-    hashed into blocks of about ``block_size``; each (left block, right block)
-    pair is one task that multiplies the two blocks with NumPy and keeps each
-    left row's local top-n. Only P x blocks x n scores are shuffled, never all
-    P^2 pairs; the global top-n per source is taken from the local ones.
-    Compute is still quadratic in the catalog size; see
-    :func:`similar_items_approx` for very large catalogs.
+    hashed into B blocks of about ``block_size``; each unordered block pair is
+    one task that multiplies the two blocks once with NumPy and keeps, for the
+    rows of both blocks, their local top-n. Each product is copied into B
+    pairs and only P x B x n scores are shuffled, never all P^2 pairs; the
+    global top-n per source is taken from the local ones. Compute is still
+    quadratic in the catalog size; see :func:`similar_items_approx` for very
+    large catalogs.
     """
     spark = vectors.sparkSession
     p = vectors.count()
     blocks = max(1, math.ceil(p / block_size))
     if dims is None:
         dims = int(vectors.select(F.explode("idx").alias("i")).agg(F.max("i")).first()[0] or 0) + 1
-    pairs = spark.range(blocks).select(F.col("id").cast("int").alias("_other"))
+    others = spark.range(blocks).select(F.col("id").cast("int").alias("_other"))
     base = vectors.withColumn("_blk", F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int"))
-    # ``pairs`` has one row per block (catalog size / block_size), bounded.
-    left = (base.crossJoin(F.broadcast(pairs))
-            .select(F.col("_blk").alias("_lb"), F.col("_other").alias("_rb"), F.lit(0).alias("_side"),
-                    "product_id", "idx", "w"))
-    right = (base.crossJoin(F.broadcast(pairs))
-             .select(F.col("_other").alias("_lb"), F.col("_blk").alias("_rb"), F.lit(1).alias("_side"),
-                     "product_id", "idx", "w"))
-    local = (left.unionByName(right).groupBy("_lb", "_rb")
-             .applyInPandas(_block_top_n(n, dims), _PAIR_SCHEMA))
+    # ``others`` has one row per block (catalog size / block_size), bounded.
+    copies = base.crossJoin(F.broadcast(others))
+    paired = copies.select(
+        F.least("_blk", "_other").alias("_lb"), F.greatest("_blk", "_other").alias("_rb"),
+        F.when(F.col("_blk") <= F.col("_other"), F.lit(0)).otherwise(F.lit(1)).alias("_side"),
+        "product_id", "idx", "w")
+    local = paired.groupBy("_lb", "_rb").applyInPandas(_block_top_n(n, dims), _PAIR_SCHEMA)
     ranked = top_k_per_group(local, ["source_product_id"],
                              [round9("similarity_score").desc(),
                               F.col("recommended_product_id").asc()], n)
