@@ -221,33 +221,33 @@ def combine_features(text: DataFrame, numeric: DataFrame, category: DataFrame,
 _PAIR_SCHEMA = "source_product_id string, recommended_product_id string, similarity_score double"
 
 
-def _local_top_n(sims: np.ndarray, lid: np.ndarray, rid: np.ndarray, n: int):
-    """Each left row's top-n right rows by (score rounded to 9 places desc, id asc), self excluded."""
-    order_r = np.argsort(rid, kind="stable")
-    rid_sorted = rid[order_r]
-    sims = sims[:, order_r]
-    out_s, out_r, out_v = [], [], []
-    for i in range(len(lid)):
-        row = sims[i]
-        cand = np.nonzero(rid_sorted != lid[i])[0]
-        if len(cand) == 0:
-            continue
-        # Stable lexsort: score descending, then position (ids are pre-sorted ascending).
-        pick = cand[np.lexsort((np.arange(len(cand)), -np.round(row[cand], 9)))[:n]]
-        out_s.extend([lid[i]] * len(pick))
-        out_r.extend(rid_sorted[pick].tolist())
-        out_v.extend(row[pick].tolist())
-    return out_s, out_r, out_v
-
-
 def _block_top_n(n: int, dims: int):
     """applyInPandas body for one unordered block pair (i <= j).
 
     Rows of block i (side 0) and block j (side 1) are multiplied once; the
     product gives the local top-n of block i's rows over block j and, through
     its transpose, of block j's rows over block i. A pair i == j holds one
-    side only and is multiplied with itself.
+    side only and is multiplied with itself. Everything the task runs is
+    defined here, so Python workers need nothing beyond NumPy and pandas.
     """
+    def local_top_n(sims, lid, rid):
+        # Each left row's top-n right rows: score rounded to 9 places desc, id asc, self excluded.
+        order_r = np.argsort(rid, kind="stable")
+        rid_sorted = rid[order_r]
+        sims = sims[:, order_r]
+        out_s, out_r, out_v = [], [], []
+        for i in range(len(lid)):
+            row = sims[i]
+            cand = np.nonzero(rid_sorted != lid[i])[0]
+            if len(cand) == 0:
+                continue
+            # Stable lexsort: score descending, then position (ids are pre-sorted ascending).
+            pick = cand[np.lexsort((np.arange(len(cand)), -np.round(row[cand], 9)))[:n]]
+            out_s.extend([lid[i]] * len(pick))
+            out_r.extend(rid_sorted[pick].tolist())
+            out_v.extend(row[pick].tolist())
+        return out_s, out_r, out_v
+
     def dense(part):
         m = np.zeros((len(part), dims))
         for r, (ix, w) in enumerate(zip(part["idx"], part["w"])):
@@ -266,9 +266,9 @@ def _block_top_n(n: int, dims: int):
         a, b = dense(left), dense(right)
         sims = a @ b.T
         lid, rid = left["product_id"].to_numpy(), right["product_id"].to_numpy()
-        s1, r1, v1 = _local_top_n(sims, lid, rid, n)
+        s1, r1, v1 = local_top_n(sims, lid, rid)
         if right is not left:
-            s2, r2, v2 = _local_top_n(sims.T, rid, lid, n)
+            s2, r2, v2 = local_top_n(sims.T, rid, lid)
             s1, r1, v1 = s1 + s2, r1 + r2, v1 + v2
         return pd.DataFrame({"source_product_id": s1, "recommended_product_id": r1,
                              "similarity_score": v1})
