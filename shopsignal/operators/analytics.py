@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import round_half_even
-from shopsignal.functions.grouping import attach, keep_first, top_k_per_group, with_ordinal
+from shopsignal.functions.grouping import attach, keep_first, quantiles, top_k_per_group, with_ordinal
 
 
 def _utc_date(time_col: str = "time"):
@@ -85,11 +85,13 @@ def describe(df: DataFrame, measures: dict[str, str]) -> DataFrame:
     parts = []
     for name, c in measures.items():
         x = F.col(c)
-        parts.append(df.where(x.isNotNull()).agg(
+        vals = df.where(x.isNotNull())
+        q = quantiles(vals, c, [0.25, 0.5, 0.75], ["q1", "median", "q3"], exact="select")
+        parts.append(vals.agg(
             F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
-            F.min(x).alias("min"), F.percentile(x, 0.25).alias("q1"),
-            F.percentile(x, 0.5).alias("median"), F.percentile(x, 0.75).alias("q3"),
-            F.max(x).alias("max")).select(F.lit(name).alias("measure"), "*"))
+            F.min(x).alias("min"), F.max(x).alias("max")).crossJoin(q)
+            .select(F.lit(name).alias("measure"), "count", "mean", "sd", "min", "q1", "median", "q3",
+                    "max"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -122,15 +124,15 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 def trim_upper(df: DataFrame, col: str, q: float = 0.95, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """Rows whose value is at or below the q-quantile; nulls dropped."""
     vals = df.where(F.col(col).isNotNull())
-    t = vals.agg(F.percentile(col, q).alias("_t"))
+    t = quantiles(vals, col, [q], ["_t"], exact="select")
     return attach(vals, t).where(F.col(col) <= F.col("_t")).select(*keep, col)
 
 
 def box_stats(df: DataFrame, col: str) -> DataFrame:
     """Quartiles, IQR, whiskers at the furthest values inside 1.5 IQR, outlier count."""
     vals = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_x"))
-    q = vals.agg(F.percentile("_x", 0.25).alias("q1"), F.percentile("_x", 0.5).alias("median"),
-                 F.percentile("_x", 0.75).alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = quantiles(vals, "_x", [0.25, 0.5, 0.75], ["q1", "median", "q3"], exact="select") \
+        .withColumn("iqr", F.col("q3") - F.col("q1"))
     lo, hi = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     w = attach(vals, q).agg(
         F.min(F.when(F.col("_x") >= lo, F.col("_x"))).alias("lower_whisker"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsignal.functions.columns import round9
-from shopsignal.functions.grouping import attach, top_k_per_group
+from shopsignal.functions.grouping import attach, quantiles, top_k_per_group
 
 # Default stop words removed before TF-IDF.
 DEFAULT_STOP_WORDS = ("a", "an", "and", "the", "is", "it", "this", "was", "of", "to", "in", "on",
@@ -153,7 +153,7 @@ def numeric_features(profiles: DataFrame) -> DataFrame:
 
     A null price takes the median of known profile prices; null helpfulness 0.
     """
-    med = profiles.agg(F.percentile("price", 0.5).alias("_med"))
+    med = quantiles(profiles, "price", [0.5], ["_med"], exact="select")
     raw = attach(profiles, med).select(
         "product_id", F.coalesce("price", "_med").alias("price"), F.col("mean_score").alias("score"),
         F.coalesce("mean_helpfulness", F.lit(0.0)).alias("helpfulness"),
