@@ -10,8 +10,7 @@ from dataclasses import asdict, dataclass, field, fields
 class ScoringConfig:
     """Weights, floors and list lengths of the hybrid recommender.
 
-    The defaults are the published behaviour of the recommender this library
-    re-implements: CF 0.7, content 0.2, popularity 0.1; CF scores below 0.15
+    Defaults: CF 0.7, content 0.2, popularity 0.1; CF scores below 0.15
     and content scores below 0.08 are dropped after normalisation; a rating of
     3 or more counts as relevant; list length adapts to the user's activity
     level (6 / 10 / 14).

@@ -50,7 +50,7 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     In order: strip ids; drop user ``unknown`` (case-sensitive); drop null or
     empty ids; keep the first row by ``seq`` of each (user, product); keep
     ratings that are finite numbers in [1, 5]. A pair whose first row has an
-    invalid rating is lost, as in the original export cleaner.
+    invalid rating is lost entirely.
     """
     _, firsts = _first_rows_of_pairs(raw)
     return (firsts.where(_valid_rating("rating"))
