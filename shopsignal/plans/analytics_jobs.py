@@ -262,10 +262,38 @@ FROM cr
 """
 
 
+RATING_VOLUME_MONTHLY_SQL = f"""
+WITH {_CR},
+l AS (SELECT last_day(CAST(make_timestamp(time * 1000000) AS DATE)) AS period FROM cr WHERE time IS NOT NULL),
+c AS (SELECT period, count(*) AS rows FROM l GROUP BY 1),
+cal AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(period)),
+                                                  date_trunc('month', max(period)), INTERVAL 1 MONTH)) AS DATE))
+               AS period FROM c)
+SELECT cal.period, coalesce(c.rows, 0) AS rows FROM cal LEFT JOIN c USING (period)
+"""
+
+RATING_DISTRIBUTION_BY_USER_SQL = f"""
+WITH {_CR}
+SELECT user_id, rating, count(*) AS rows,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS pct
+FROM cr GROUP BY user_id, rating
+"""
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------
 
+def rating_volume_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings per calendar month (labelled by its last day), empty months as 0."""
+    return analytics.volume_series(common.clean_ratings(spark, data_dir), "month")
+
+
+def rating_distribution_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each rating value within each user's clean ratings."""
+    return analytics.rating_distribution(common.clean_ratings(spark, data_dir), by="user_id")
+
+
 def purchase_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.purchase_overview(common.clean_purchases(spark, data_dir))
 
