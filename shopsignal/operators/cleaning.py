@@ -63,20 +63,20 @@ def rating_cleaning_report(raw: DataFrame) -> DataFrame:
     Every rule appears, with 0 rows when it removed nothing.
     """
     s = _ratings_stripped(raw)
+    unknown = F.coalesce(F.col("user_id") == "unknown", F.lit(False))
+    missing = _missing_id("user_id") | _missing_id("product_id")
     head = s.agg(
         F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("user_id") == "unknown").alias("unknown_user"),
-        F.count_if(~F.coalesce(F.col("user_id") == "unknown", F.lit(False))
-                   & (_missing_id("user_id") | _missing_id("product_id"))).alias("empty_id"))
-    passing, firsts = _first_rows_of_pairs(raw)
-    n_passing = passing.agg(F.count(F.lit(1)).alias("passing"))
-    kept = firsts.where(_valid_rating("rating"))
+        F.count_if(unknown).alias("unknown_user"),
+        F.count_if(~unknown & missing).alias("empty_id"),
+        F.count_if(~unknown & ~missing).alias("passing"))
+    _, firsts = _first_rows_of_pairs(raw)
+    valid = _valid_rating("rating")
     tail = firsts.agg(
-        F.count(F.lit(1)).alias("firsts"),
-        F.count_if(_valid_rating("rating")).alias("kept"))
-    kept_ids = kept.agg(F.count_distinct("user_id").alias("distinct_users"),
-                        F.count_distinct("product_id").alias("distinct_products"))
-    totals = head.crossJoin(n_passing).crossJoin(tail).crossJoin(kept_ids)
+        F.count(F.lit(1)).alias("firsts"), F.count_if(valid).alias("kept"),
+        F.count_distinct(F.when(valid, F.col("user_id"))).alias("distinct_users"),
+        F.count_distinct(F.when(valid, F.col("product_id"))).alias("distinct_products"))
+    totals = head.crossJoin(tail)
     counts = totals.select(
         "input_rows", F.col("kept").alias("output_rows"), "distinct_users", "distinct_products",
         F.array(
