@@ -37,7 +37,8 @@ def _valid_rating(c: str):
 
 def _first_rows_of_pairs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stripped rows passing the user and id rules, and the first row of each pair."""
-    s = _ratings_stripped(raw)
+    # Null ids never pass; saying so on the raw columns lets the scan skip them.
+    s = _ratings_stripped(raw.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()))
     passing = s.where(~(F.col("user_id") == "unknown") & ~_missing_id("user_id")
                       & ~_missing_id("product_id"))
     firsts = keep_first(passing, ["user_id", "product_id"])
