@@ -3,6 +3,7 @@
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.operators import analytics, cleaning
@@ -69,3 +70,63 @@ def test_apply_interactions_writes_log_and_levels(spark, sf_small):
     assert stored.count() == merged.count() == stored.select("user_id").distinct().count()
     log = spark.read.parquet(f"{out}/interaction_log")
     assert log.count() == stored.agg(F.sum("new_events")).first()[0]
+
+
+def test_cf_normalize_approx_within_allowed_error(spark, sf_mid):
+    from shopsignal.plans import recommend_jobs as rj
+    exact = rj.cf_normalize_job(spark, sf_mid)
+    approx = rj.cf_normalize_approx_job(spark, sf_mid)
+    # Allowed: every exact row >= 0.16 kept, none < 0.14 kept, scores within 0.01.
+    ex = exact.groupBy("user_id", "product_id", "predicted_rating").agg(
+        F.count(F.lit(1)).alias("n"), F.max("cf_score").alias("e"))
+    ap = approx.groupBy("user_id", "product_id", "predicted_rating").agg(
+        F.count(F.lit(1)).alias("m"), F.max("cf_score").alias("a"))
+    j = ex.join(ap, ["user_id", "product_id", "predicted_rating"], "full_outer")
+    assert j.where((F.col("e") >= 0.16) & (F.col("m").isNull() | (F.col("m") != F.col("n")))).count() == 0
+    assert j.where(F.col("a").isNotNull() & F.col("e").isNull()).where(F.col("a") < 0.14).count() == 0
+    assert j.where(F.abs(F.col("a") - F.col("e")) > 0.01).count() == 0
+
+
+def test_combine_features_blocks(spark):
+    from shopsignal.operators import content
+    # Made-up feature blocks for three products; p3 has no text vector.
+    text = spark.createDataFrame([("p1", [3.0, 4.0]), ("p2", [0.0, 0.0])], "product_id string, vector array<double>")
+    numeric = spark.createDataFrame([(p, 1.0, 0.0, 0.0, 0.0) for p in ("p1", "p2", "p3")],
+                                    "product_id string, price_z double, score_z double, "
+                                    "helpfulness_z double, log_count_z double")
+    cats = spark.createDataFrame([("p1", "a", 0), ("p2", "b", 1), ("p3", "a", 0)],
+                                 "product_id string, category_used string, slot int")
+    got = {r.product_id: r.features for r in content.combine_features(text, numeric, cats).collect()}
+    assert got["p1"] == pytest.approx([0.36, 0.48, 0.3, 0.0, 0.0, 0.0, 0.1, 0.0])
+    assert got["p2"] == pytest.approx([0.0, 0.0, 0.3, 0.0, 0.0, 0.0, 0.0, 0.1])
+    assert got["p3"] == pytest.approx([0.0, 0.0, 0.3, 0.0, 0.0, 0.0, 0.1, 0.0])
+
+
+def test_content_hybrid_lists_are_well_formed(spark, sf_small):
+    recs = batch_run.content_hybrid_recommend_job(spark, sf_small)
+    rows = recs.collect()
+    per = {}
+    for r in rows:
+        per.setdefault(r.user_id, []).append(r)
+    for lst in per.values():
+        lst.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in lst] == list(range(1, len(lst) + 1)) and len(lst) <= 14
+        scores = [round(r.hybrid_score, 9) for r in lst]
+        assert scores == sorted(scores, reverse=True)
+        for r in lst:
+            assert r.hybrid_score == pytest.approx(0.7 * r.cf_score + 0.2 * r.cb_score
+                                                   + 0.1 * r.popularity_score)
+
+
+def test_batch_run_writes_lists_model_and_report(spark, sf_small):
+    from shopsignal.operators import model
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = batch_run.recommendation_batch_run(spark, sf_small, out).first()
+    recs = spark.read.parquet(f"{out}/recommendations")
+    assert report.output_rows == recs.count() and report.output_users == recs.select("user_id").distinct().count()
+    assert 0.0 <= report.precision <= 1.0 and report.grade
+    loaded = model.load_model(spark, f"{out}/model")
+    rows = model.lookup_rows(loaded)
+    keys = {r.key.split(":")[0] for r in rows.select("key").distinct().collect()}
+    assert keys == {"cf", "cb_scores", "popularity", "profile", "model_config"}
+    assert rows.where(F.col("key") == "popularity").count() == loaded.popularity.count()
