@@ -122,7 +122,11 @@ def lsa(weights: DataFrame, vocab_size: int | None = None, k: int = 150) -> tupl
     rows = sparse_rows(weights)
     stats = rows.agg(F.count(F.lit(1)).alias("p")).first()
     n_products = int(stats["p"])
-    n_terms = vocab_size or int(weights.agg(F.max("idx")).first()[0]) + 1
+    top_idx = weights.agg(F.max("idx")).first()[0]
+    if n_products == 0 or top_idx is None:
+        empty = spark.createDataFrame([], "product_id string, vector array<double>")
+        return empty, 0.0
+    n_terms = vocab_size or int(top_idx) + 1
     k = max(1, min(k, n_terms, n_products))
     rdd = rows.rdd.map(lambda r: Vectors.sparse(n_terms, list(r["idx"]), list(r["w"])))
     svd = RowMatrix(rdd, numRows=n_products, numCols=n_terms).computeSVD(k, computeU=False)
