@@ -25,11 +25,6 @@ def strip(c) -> Column:
     return F.btrim(col_(c), F.lit(_SPACE_CHARS))
 
 
-def empty_to_null(c) -> Column:
-    c = col_(c)
-    return F.when(c == "", None).otherwise(c)
-
-
 def round_half_even(c, places: int) -> Column:
     """Round to ``places`` decimals, halves to even on the binary value.
 
@@ -60,11 +55,6 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(c), None).otherwise(c)
 
 
-def safe_div(num, den) -> Column:
-    """``num / den`` or null when the denominator is zero or null."""
-    return F.try_divide(col_(num), col_(den))
-
-
 def minmax(c, lo, hi, constant_value: float) -> Column:
     """(c - lo) / (hi - lo); ``constant_value`` when hi equals lo."""
     c, lo, hi = col_(c), col_(lo), col_(hi)

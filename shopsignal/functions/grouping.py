@@ -192,7 +192,3 @@ def selected_quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Seq
         v0, v1 = picked[r0 - below], picked[r1 - below]
         results.append(v0 + (h - r0) * (v1 - v0))
     return spark.createDataFrame([tuple(results)], ", ".join(f"{nm} double" for nm in names))
-
-
-def entropy_bits(p: Column) -> Column:
-    return -p * F.log2(p)

@@ -23,9 +23,6 @@ from shopsignal.config import ScoringConfig
 from shopsignal.functions.columns import band, clip, minmax, nan_to_null, round9
 from shopsignal.functions.grouping import attach, quantiles, top_k_per_group, with_ordinal
 
-LEVELS = ("low", "medium", "high")
-
-
 def _k_expr(level_col, cfg: ScoringConfig):
     lvl = F.col(level_col) if isinstance(level_col, str) else level_col
     if not cfg.adaptive_k:

@@ -184,3 +184,24 @@ def test_csv_round_trip_and_missing_columns(spark, tmp_path):
     write_table(df.drop("rating"), str(tmp_path / "bad"), "csv")
     with pytest.raises(MissingColumnsError, match="rating"):
         read_csv_table(spark, str(tmp_path / "bad"), "user_ratings")
+
+
+def test_impute_scale_standardize_and_clean_recs(spark):
+    from shopsignal.operators.recs_tables import clean_recs
+    from shopsignal.sources.tables import standardize
+    df = spark.createDataFrame([(1.0,), (None,), (3.0,)], "rating double")
+    imputed = [r.rating for r in cleaning.impute_mean(df, "rating").collect()]
+    assert sorted(imputed) == [1.0, 2.0, 3.0]
+    scaled = sorted(r.s for r in cleaning.minmax_scale(cleaning.impute_mean(df, "rating"), "rating", "s")
+                    .collect())
+    assert scaled == [0.0, 0.5, 1.0]
+    const = spark.createDataFrame([(4.0,), (4.0,)], "rating double")
+    assert {r.rating for r in cleaning.minmax_scale(const, "rating").collect()} == {0.0}
+    raw = spark.createDataFrame([(7, 12, 0.5)], "userId int, productId int, cb_score double")
+    assert standardize(raw, "neighbours").dtypes == [("user_id", "string"), ("product_id", "string"),
+                                                     ("similarity_score", "double")]
+    # Made-up stored recommendation rows: a duplicate pair and an unscored row.
+    recs = spark.createDataFrame([(1, "u", "a", 0.5), (2, "u", "a", 0.9), (3, "u", "b", None)],
+                                 "seq long, user_id string, product_id string, score double")
+    got = [tuple(r) for r in clean_recs(recs, ["seq"]).collect()]
+    assert got == [(1, "u", "a", 0.5)]
