@@ -295,111 +295,137 @@ def rating_distribution_by_user_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def purchase_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, days spanned, amount total and mean, distinct buyers and products of clean purchases."""
     return analytics.purchase_overview(common.clean_purchases(spark, data_dir))
 
 
 def volume_series_job(spark: SparkSession, data_dir: str, period: str = "week") -> DataFrame:
+    """Clean purchases per week (or day / month), empty periods shown as zero."""
     return analytics.volume_series(common.clean_purchases(spark, data_dir), period)
 
 
 def volume_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak week, peak and mean weekly volume, week count and the five busiest weeks."""
     return analytics.volume_summary(volume_series_job(spark, data_dir))
 
 
 def describe_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sd, quartiles and range of clean ratings and purchase amounts."""
     r = analytics.describe(common.clean_ratings(spark, data_dir), {"rating": "rating"})
     a = analytics.describe(common.clean_purchases(spark, data_dir), {"amount": "amount"})
     return r.unionByName(a)
 
 
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty equal-width bins of clean ratings, empty bins included."""
     return analytics.histogram(common.clean_ratings(spark, data_dir), "rating", 20)
 
 
 def trim_upper_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean purchases whose amount is at or below the 95th percentile."""
     return analytics.trim_upper(common.clean_purchases(spark, data_dir), "amount", 0.95)
 
 
 def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of purchase amounts."""
     return analytics.box_stats(common.clean_purchases(spark, data_dir), "amount")
 
 
 def rating_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of clean ratings on a 200-point grid."""
     return analytics.density(common.clean_ratings(spark, data_dir), "rating", 200)
 
 
 def rating_by_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listing rating in ten equal-width price bins."""
     return analytics.rating_by_price(common.clean_catalog(spark, data_dir), 10)
 
 
 def price_rating_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of listing price and rating with a strength label."""
     return analytics.correlation(common.clean_catalog(spark, data_dir), "price", "rating")
 
 
 def matrix_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, stored cells and sparsity of the clean rating matrix."""
     entries, _, _ = cleaning.interaction_matrix(common.clean_ratings(spark, data_dir))
     return analytics.matrix_stats(entries)
 
 
 def interaction_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of ten sampled users by ten sampled products."""
     entries, _, _ = cleaning.interaction_matrix(common.clean_ratings(spark, data_dir))
     return analytics.interaction_pivot(entries)
 
 
 def moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 500-row mean of clean ratings in history order."""
     return analytics.moving_average(common.clean_ratings(spark, data_dir), window=500)
 
 
 def kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: users, catalog products, ratings, mean rating, mean price."""
     return analytics.kpis(common.clean_ratings(spark, data_dir), common.clean_catalog(spark, data_dir))
 
 
 def rating_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each rating value in the clean history."""
     return analytics.rating_distribution(common.clean_ratings(spark, data_dir))
 
 
 def most_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most clean ratings."""
     return analytics.most_rated(common.clean_ratings(spark, data_dir), 10)
 
 
 def browse_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first thousand clean ratings at or above 1, shown best first, with slice figures."""
     return analytics.browse_ratings(common.clean_ratings(spark, data_dir), 1.0, 1000)
 
 
 def search_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog products matching a case-insensitive pattern, with the total match count."""
     return analytics.search_products(common.clean_catalog(spark, data_dir), SEARCH_PATTERN, 1000)
 
 
 def browse_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases dated in the first half of 2023, newest first, with the total match count."""
     return analytics.browse_purchases(common.clean_purchases(spark, data_dir), BROWSE_START, BROWSE_END)
 
 
 def filter_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings passing the rating, value, user-activity and price filters together."""
     return analytics.filter_ratings(common.clean_ratings(spark, data_dir),
                                     common.clean_catalog(spark, data_dir))
 
 
 def user_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user rating count, mean, sd, extremes and range."""
     return analytics.user_stats(common.clean_ratings(spark, data_dir))
 
 
 def user_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user bias, variance, most and least given rating, style and consistency."""
     return analytics.user_insights(common.clean_ratings(spark, data_dir))
 
 
 def user_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean rating with its quality band and position in the user's history."""
     return analytics.user_history(common.clean_ratings(spark, data_dir))
 
 
 def product_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most rated products with rating and price statistics."""
     return analytics.product_stats(common.clean_ratings(spark, data_dir),
                                    common.clean_catalog(spark, data_dir))
 
 
 def product_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog product: price spread, rating summary, raters and recent reviews."""
     return analytics.product_detail(common.clean_catalog(spark, data_dir),
                                     common.clean_ratings(spark, data_dir), AS_OF)
 
 
 def product_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ten highest ratings with their users, and its count, mean and sd."""
     return analytics.product_engagement(common.clean_ratings(spark, data_dir))
