@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with skew
@@ -55,3 +59,23 @@ def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
     if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(path)
     return checkpoint_dir(spark)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors once per application.
+
+    Python workers unpickle functions by module name, so they must be able to
+    import the package even where it isn't installed on every machine.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="shopsignal-code-")
+    archive = shutil.make_archive(os.path.join(folder, "shopsignal-code"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
