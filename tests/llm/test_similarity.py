@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm.jaccard_join import linked_nodes, near_duplicate_groups
+from shopsignal.llm.jaccard_join import near_duplicate_groups
 from shopsignal.llm.minhash import compare_with_edits, with_half_of_next
 from shopsignal.llm.search import integer_vectors, search
 
@@ -70,10 +70,8 @@ def test_groups_with_common_lines_and_near_copies(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = brute_groups(rows)
     for common in (3, 50):
-        groups = {r.node: r.component for r in linked_nodes(docs, common=common).collect()}
-        assert len(groups) > 50
-    assert sorted((str(r.doc_id), r.n_shingles, r.component_id)
-                  for r in near_duplicate_groups(docs).collect()) == expected
+        found = near_duplicate_groups(docs, common=common).collect()
+        assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == expected
 
 
 @pytest.mark.parametrize("table", ["documents", "odd_documents", "no_documents"])
