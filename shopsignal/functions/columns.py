@@ -20,6 +20,9 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def strip(c) -> Column:
     """Remove surrounding white space (``trim`` alone leaves tabs)."""
     return F.btrim(col_(c), F.lit(_SPACE_CHARS))
@@ -41,8 +44,12 @@ def round9(c) -> Column:
 
 
 def text_to_double(c) -> Column:
-    """Parse stripped text as a double; anything unparsable gives null."""
-    return strip(c).try_cast("double")
+    """Parse stripped decimal text as a double; anything else gives null.
+
+    The cast alone would also take Java suffixes and hexadecimals (``4d``, ``0x1p1``).
+    """
+    text = strip(c)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def is_finite(c) -> Column:

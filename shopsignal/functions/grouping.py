@@ -137,7 +137,7 @@ def quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str
     (:func:`selected_quantiles`); ``exact=False`` is approximate.
     """
     if exact == "select":
-        return selected_quantiles(df, c, probs, names, accuracy)
+        return selected_quantiles(df, c, probs, names)
     if exact:
         aggs = [F.percentile(F.col(c), p).alias(n) for p, n in zip(probs, names)]
     else:
@@ -146,49 +146,38 @@ def quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str
     return df.agg(*aggs)
 
 
-def selected_quantiles(df: DataFrame, c: str, probs: Sequence[float], names: Sequence[str],
-                       accuracy: int = 100000, buffer_rows: int = 1_000_000) -> DataFrame:
+def selected_quantiles(df: DataFrame, c: str, probs: Sequence[float],
+                       names: Sequence[str]) -> DataFrame:
     """Exact linear-interpolation quantiles for columns with unbounded distinct values.
 
-    ``percentile`` keeps every distinct value in one final buffer. Here,
-    approximate quantiles at p -/+ 2/accuracy bracket each target rank; one
-    pass counts the values below and inside each bracket; the bracketed values
-    (about 4 / accuracy of the rows) get a distributed ordinal, and the two
-    values around each target rank are picked exactly. Only scalars reach the
-    Spark driver. A bracket that misses its rank widens to the whole range.
-    Inputs of at most ``buffer_rows`` values, whose distinct values fit one
-    buffer by that bound, use ``percentile`` directly.
+    ``percentile`` keeps every distinct value in one final buffer. Here equal
+    values are counted first, so that any number of ties is one row. The
+    distinct values go to range buckets, and running counts over buckets and
+    within them tell which values hold the wanted ranks. Only those reach the
+    Spark driver.
     """
     spark = df.sparkSession
-    vals = df.select(F.col(c).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull() & ~F.isnan("_x"))
-    delta = 2.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    head = vals.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"),
-                    F.percentile_approx("_x", lows + highs, accuracy).alias("b")).first()
-    n = head["n"]
-    if n == 0:
-        return spark.createDataFrame([tuple([None] * len(probs))],
-                                     ", ".join(f"{nm} double" for nm in names))
-    if n <= buffer_rows:
-        return vals.agg(*[F.percentile("_x", p).alias(nm) for p, nm in zip(probs, names)])
-    k = len(probs)
-    brackets = [(head["b"][i], head["b"][k + i]) for i in range(k)]
-    counts = vals.agg(*[F.count_if(F.col("_x") < lo).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)],
-                      *[F.count_if(F.col("_x").between(lo, hi)).alias(f"i{i}")
-                        for i, (lo, hi) in enumerate(brackets)]).first()
-    results = []
-    for i, p in enumerate(probs):
-        h = p * (n - 1)
-        r0, r1 = int(math.floor(h)), int(math.ceil(h))
-        lo, hi = brackets[i]
-        below, inside = counts[f"b{i}"], counts[f"i{i}"]
-        if not (below <= r0 and below + inside > r1):
-            lo, hi, below = head["lo"], head["hi"], 0
-        window = with_ordinal(vals.where(F.col("_x").between(lo, hi)), ["_x"], "_o")
-        picked = {row["_o"]: row["_x"] for row in
-                  window.where(F.col("_o").isin([r0 - below, r1 - below])).collect()}
-        v0, v1 = picked[r0 - below], picked[r1 - below]
-        results.append(v0 + (h - r0) * (v1 - v0))
-    return spark.createDataFrame([tuple(results)], ", ".join(f"{nm} double" for nm in names))
+    counts = (df.select(F.col(c).cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+              .groupBy("_x").agg(F.count(F.lit(1)).alias("_n")))
+    counts = materialize(counts.repartitionByRange("_x").withColumn("_bucket", F.spark_partition_id()),
+                         "value-counts")
+    before, total = {}, 0
+    for row in counts.groupBy("_bucket").agg(F.sum("_n").alias("n")).orderBy("_bucket").collect():
+        before[row["_bucket"]] = total
+        total += row["n"]
+    schema = ", ".join(f"{name} double" for name in names)
+    if not total:
+        return spark.createDataFrame([(None,) * len(probs)], schema)
+    places = [p * (total - 1) for p in probs]
+    ranks = sorted({r for h in places for r in (math.floor(h), math.ceil(h))})
+    offset = F.create_map(*[F.lit(v) for pair in before.items() for v in pair])[F.col("_bucket")]
+    running = Window.partitionBy("_bucket").orderBy("_x")
+    last = counts.withColumn("_to", offset + F.sum("_n").over(running))
+    rank = F.explode(F.array(*[F.lit(r).cast("long") for r in ranks])).alias("rank")
+    found = (last.where(F.exists(F.array(*[F.lit(r).cast("long") for r in ranks]),
+                                 lambda r: (r < F.col("_to")) & (r >= F.col("_to") - F.col("_n"))))
+             .select("_x", "_to", "_n", rank).where("rank < _to and rank >= _to - _n"))
+    value = {row["rank"]: row["_x"] for row in found.collect()}
+    results = [value[math.floor(h)] + (h - math.floor(h)) * (value[math.ceil(h)] - value[math.floor(h)])
+               for h in places]
+    return spark.createDataFrame([tuple(results)], schema)

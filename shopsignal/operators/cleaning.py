@@ -91,7 +91,7 @@ def rating_cleaning_report(raw: DataFrame) -> DataFrame:
         ).alias("by_rule"))
     return (counts.select("*", F.inline("by_rule")).drop("by_rule")
                   .select("rule", F.col("rows").cast("long").alias("rows"),
-                          (F.lit(100.0) * F.col("rows") / F.col("input_rows")).alias("pct_of_input"),
+                          F.try_divide(F.lit(100.0) * F.col("rows"), F.col("input_rows")).alias("pct_of_input"),
                           "input_rows", "output_rows", "distinct_users", "distinct_products"))
 
 

@@ -9,8 +9,6 @@ tables read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,15 +95,13 @@ FROM t
 # ---------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return jobs.read_messages(spark, "files", data_dir, topic=topic,
-                              file_glob=os.path.basename(table_path(data_dir, "topic_messages")))
+    return jobs.read_messages(spark, "files", table_path(data_dir, "topic_messages"), topic=topic)
 
 
 def decode_rating_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded rating events and quarantined rejects, read as a checkpointed stream."""
     out = jobs.scratch_table(spark, "rating_events")
-    events, rejects = jobs.decode_to_tables(spark, _topic(spark, data_dir, msg.RATINGS_TOPIC), out)
-    return spark.read.parquet(events).unionByName(spark.read.parquet(rejects))
+    return jobs.decode_to_table(spark, _topic(spark, data_dir, msg.RATINGS_TOPIC), out)
 
 
 def track_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.columns import strip
+from shopsignal.functions.columns import strip, text_to_double
 
 # The ten known keys of a dump record and the review columns they fill.
 DUMP_KEYS = [
@@ -47,10 +47,6 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(pairs, "line_no bigint, line string")
 
 
-def _number(c):
-    return strip(c).try_cast("double")
-
-
 def _integer(c):
     v = strip(c)
     return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("long"))
@@ -91,14 +87,14 @@ def parse_review_dump(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFram
     for key, name in reversed(DUMP_KEYS):
         field = F.when(F.col("t").startswith(key + ":"), F.lit(name)).otherwise(field)
     s = s.withColumn("_field", field).withColumn(
-        "_value", strip(F.regexp_extract("t", r"^[^:]*:(.*)$", 1)))
+        "_value", strip(F.regexp_extract("t", r"(?s)^[^:]*:(.*)$", 1)))
     aggs = [F.min("line_no").alias("seq"), F.count("_field").alias("_known")]
     for _, name in DUMP_KEYS:
         hit = F.col("_field") == name
         aggs.append(F.max_by(F.when(hit, F.col("_value")), F.when(hit, F.col("line_no"))).alias(name))
     rec = s.groupBy("_record").agg(*aggs).where(F.col("_known") > 0)
     return rec.select(
-        F.col("seq").cast("long"), "product_id", "title", _number("price").alias("price"), "user_id",
+        F.col("seq").cast("long"), "product_id", "title", text_to_double("price").alias("price"), "user_id",
         "profile_name", F.when(F.col("helpfulness").isNull(), None)
         .otherwise(_helpfulness("helpfulness")).alias("helpfulness"),
-        _number("score").alias("score"), _integer("time").alias("time"), "summary", "text")
+        text_to_double("score").alias("score"), _integer("time").alias("time"), "summary", "text")

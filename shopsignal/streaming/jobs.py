@@ -20,13 +20,11 @@ from shopsignal.streaming import messages as msg
 
 
 def read_messages(spark: SparkSession, source: str, path_or_servers: str, topic: str | None = None,
-                  options: dict | None = None, starting: str = "earliest",
-                  file_glob: str | None = None) -> DataFrame:
+                  options: dict | None = None, starting: str = "earliest") -> DataFrame:
     """A stream of raw messages (key, value, topic, partition, offset, timestamp).
 
     ``source='kafka'`` subscribes to ``topic`` on the given bootstrap servers;
-    ``source='files'`` reads Parquet message files from a folder; ``file_glob``
-    narrows the folder to matching file names.
+    ``source='files'`` reads a Parquet table, one file or a folder of part files.
     """
     if source == "kafka":
         reader = (spark.readStream.format("kafka")
@@ -36,9 +34,9 @@ def read_messages(spark: SparkSession, source: str, path_or_servers: str, topic:
             reader = reader.option(k, v)
         return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
     reader = spark.readStream.schema(msg.MESSAGE_SCHEMA).options(**(options or {}))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(path_or_servers)
+    # A stream takes a single file only by a pattern; this one matches just the table.
+    table = path_or_servers.rstrip("/")
+    stream = reader.parquet(f"{table[:-1]}[{table[-1]}]")
     return stream if topic is None else stream.where(F.col("topic") == topic)
 
 
@@ -71,17 +69,17 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     w.trigger(availableNow=True).start().awaitTermination()
 
 
-def decode_to_tables(spark: SparkSession, stream: DataFrame, out: str) -> tuple[str, str]:
-    """Decode a rating stream into ``events`` and quarantined ``rejects`` file tables.
+def decode_to_table(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """Decode a rating stream into a file table of events and quarantined rejects.
 
-    One checkpointed query writes every decoded message into a table
-    partitioned by outcome, so accepted events and rejects come from the same
-    exactly-once micro-batches.
+    One checkpointed query writes every decoded message, partitioned by
+    ``outcome`` (``event`` or ``reject``). The table is read as a whole, so its
+    commit log leaves out files of failed attempts and either outcome may be absent.
     """
     decoded = msg.decode_rating_events(stream).withColumn(
         "outcome", F.when(F.col("accepted"), "event").otherwise("reject"))
     run_to_files(decoded, f"{out}/decoded", f"{out}/_ckpt_decoded", partition_by=["outcome"])
-    return f"{out}/decoded/outcome=event", f"{out}/decoded/outcome=reject"
+    return spark.read.schema(decoded.schema).parquet(f"{out}/decoded").drop("outcome")
 
 
 def track_activity(stream_events: DataFrame, out: str, checkpoint: str) -> None:

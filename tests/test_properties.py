@@ -230,13 +230,11 @@ def test_stream_restart_equals_batch(spark, sf_small):
     folder = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="decoded-", dir="/tmp")
     first, second = raw.where(F.col("partition") == 0), raw.where(F.col("partition") != 0)
-    first.write.parquet(os.path.join(folder, "part1"))
-    stream = jobs.read_messages(spark, "files", os.path.join(folder, "*"))
-    jobs.decode_to_tables(spark, stream, out)
-    second.write.parquet(os.path.join(folder, "part2"))
-    stream = jobs.read_messages(spark, "files", os.path.join(folder, "*"))
-    events, rejects = jobs.decode_to_tables(spark, stream, out)
-    got = spark.read.parquet(events).unionByName(spark.read.parquet(rejects))
+    topic = os.path.join(folder, "topic.parquet")
+    first.write.parquet(topic)
+    jobs.decode_to_table(spark, jobs.read_messages(spark, "files", topic), out)
+    second.write.mode("append").parquet(topic)
+    got = jobs.decode_to_table(spark, jobs.read_messages(spark, "files", topic), out)
     want = messages.decode_rating_events(raw)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
@@ -249,6 +247,22 @@ def test_selected_quantiles_equal_numpy(spark):
     for n in (1, 2, 7, 1000, 5001):
         xs = rng.normal(size=n).round(3).tolist()
         df = spark.createDataFrame([(x,) for x in xs], "x double")
-        # A coarse accuracy makes the brackets narrow, so the selection path is exercised.
-        got = selected_quantiles(df, "x", probs, list("abcdef"), accuracy=100, buffer_rows=0).first()
+        got = selected_quantiles(df, "x", probs, list("abcdef")).first()
         assert np.allclose(list(got), np.quantile(xs, probs))
+
+
+def test_selected_quantiles_with_half_of_all_rows_equal(spark, monkeypatch):
+    from shopsignal.functions import grouping
+    tables = []
+
+    def kept(df, name, write=grouping.materialize):
+        tables.append(write(df, name))
+        return tables[-1]
+
+    monkeypatch.setattr(grouping, "materialize", kept)
+    xs = np.concatenate([np.full(5000, 5.0), np.random.default_rng(2).normal(size=5000)])
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double")
+    got = grouping.selected_quantiles(df, "x", [0.25, 0.5, 0.75], list("abc")).first()
+    assert np.allclose(list(got), np.quantile(xs, [0.25, 0.5, 0.75]))
+    # All ties are one row before anything is dealt to buckets.
+    assert tables[0].count() == 5001
