@@ -1,4 +1,4 @@
-"""MinHash fingerprints of documents, and near copies found through their bands.
+"""MinHash fingerprints of documents.
 
 A fingerprint is the smallest value that each of 128 universal hash functions
 takes over a document's five-word shingles. The share of equal places in two
@@ -20,7 +20,6 @@ from shopsignal.llm.tasks import on_batches
 from shopsignal.llm.words import hashed_words, mix, shingle_set, sliced
 
 PLACES = 128
-BANDS = 32
 _AT_ONCE = 1024
 
 # Multipliers (odd) and offsets of the hash functions x -> a * x + b modulo 2^32.
