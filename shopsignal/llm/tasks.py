@@ -14,3 +14,9 @@ def on_batches(df: DataFrame, function: Callable, schema: str | StructType) -> D
     """``function`` over the record batches of each partition."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def on_groups(df: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
+    """``function`` over the Arrow table of each group of ``keys``; callers keep groups small."""
+    ship_package(df.sparkSession)
+    return df.groupBy(*keys).applyInArrow(function, schema)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.llm import jaccard_join
 from shopsignal.llm.jaccard_join import near_duplicate_groups
 from shopsignal.llm.minhash import compare_with_edits, with_half_of_next
 from shopsignal.llm.search import integer_vectors, search
@@ -55,7 +56,7 @@ def test_groups_equal_brute_force(table, request):
             == brute_groups([(r.doc_id, r.text) for r in docs.collect()]))
 
 
-def test_groups_with_common_lines_and_near_copies(spark):
+def test_groups_with_common_lines_and_near_copies(spark, monkeypatch):
     """A made-up corpus: a line that most texts share, and chains of copies edited step by step."""
     rng = np.random.default_rng(7)
     word = np.array([f"v{i}" for i in range(5000)])
@@ -69,7 +70,8 @@ def test_groups_with_common_lines_and_near_copies(spark):
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = brute_groups(rows)
-    for common in (3, 50):
+    for common, block in ((3, 8192), (3, 7), (50, 8192)):
+        monkeypatch.setattr(jaccard_join, "BLOCK", block)
         found = near_duplicate_groups(docs, common=common).collect()
         assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == expected
 
