@@ -3,6 +3,9 @@
 A fingerprint is the smallest value that each of 128 universal hash functions
 takes over a document's five-word shingles. The share of equal places in two
 fingerprints estimates the Jaccard similarity of their shingle sets.
+
+Near copies are found by bands: documents whose fingerprints agree in all places
+of any band are candidates, and their shingle sets are then compared exactly.
 """
 
 from __future__ import annotations
@@ -16,10 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.grouping import materialize
+from shopsignal.llm.jaccard_join import PERCENT, grouped, node_of, shingle_sets, with_component
 from shopsignal.llm.tasks import on_batches
-from shopsignal.llm.words import hashed_words, mix, shingle_set, sliced
+from shopsignal.llm.words import SHINGLE, hashed_words, mix, shingle_set, sliced
 
 PLACES = 128
+# Sets of similarity 0.8 agree in one of 25 bands of 5 places in 99.995 of 100 cases.
+BANDS = 25
+BAND_PLACES = 5
 _AT_ONCE = 1024
 
 # Multipliers (odd) and offsets of the hash functions x -> a * x + b modulo 2^32.
@@ -131,6 +139,47 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                       "edited_fingerprint string, near_edited double, near_next double")
 
 
+def bands(row: np.ndarray) -> np.ndarray:
+    """One 64-bit name per band of a fingerprint, different for different bands."""
+    parts = row[:BANDS * BAND_PLACES].reshape(BANDS, BAND_PLACES).astype(np.uint64)
+    names = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for place in parts.T:
+        names = mix(names * np.uint64(0x9E3779B97F4A7C15) + place)
+    return names.view(np.int64)
+
+
+def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles, component_id of each row of ``docs`` (doc_id, text).
+
+    Two documents link when their fingerprints share a band and the Jaccard
+    similarity of their lower-cased five-word shingles is at least ``percent`` of
+    100. component_id is the smallest doc_id reachable by links, the row's own
+    included. Texts without words link with nothing; equal texts always link.
+
+    Equal sets are one node. Each node meets one partner of its band first, and only
+    nodes that are then still in different groups are compared with each other.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            words = hashed_words(batch.column("text"), lower=True)
+            sets = [shingle_set(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
+            names = [bands(fingerprint(s)) if len(s) else None for s in sets]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
+                                   pa.array(map(node_of, sets), pa.int64()), pa.array(names, pa.list_(pa.int64()))],
+                                  ["doc_id", "n_shingles", "node", "bands"])
+
+    rows = materialize(on_batches(docs.select(F.col("doc_id").cast("long"), "text"), run,
+                                  "doc_id long, n_shingles long, node long, bands array<long>"), "bands")
+    nodes = rows.where("node is not null").select("node", "bands").dropDuplicates(["node"])
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    partners = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
+    stars = materialize(banded.join(partners, "band").where("node != a").groupBy("a", F.col("node").alias("b"))
+                        .agg(F.count(F.lit(1)).alias("share")), "candidates")
+    wanted = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = materialize(shingle_sets(docs, wanted, SHINGLE), "shingle-sets")
+    return with_component(rows, grouped(stars, stars, sets, percent))
+
+
 def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text."""
     return compare_with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet"))

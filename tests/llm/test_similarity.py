@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm import jaccard_join
 from shopsignal.llm.jaccard_join import near_duplicate_groups
-from shopsignal.llm.minhash import compare_with_edits, with_half_of_next
+from shopsignal.llm.minhash import compare_with_edits, near_copies, with_half_of_next
 from shopsignal.llm.search import integer_vectors, search
 
 
@@ -48,10 +48,11 @@ def brute_groups(rows):
     return sorted((str(doc), len(sets[i]), least.get(top(i))) for i, (doc, _) in enumerate(rows))
 
 
+@pytest.mark.parametrize("join", [near_duplicate_groups, near_copies])
 @pytest.mark.parametrize("table", ["documents", "odd_documents", "no_documents"])
-def test_groups_equal_brute_force(table, request):
+def test_groups_equal_brute_force(table, join, request):
     docs = request.getfixturevalue(table)
-    found = near_duplicate_groups(docs).collect()
+    found = join(docs).collect()
     assert (sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found)
             == brute_groups([(r.doc_id, r.text) for r in docs.collect()]))
 
@@ -74,6 +75,8 @@ def test_groups_with_common_lines_and_near_copies(spark, monkeypatch):
         monkeypatch.setattr(jaccard_join, "BLOCK", block)
         found = near_duplicate_groups(docs, common=common).collect()
         assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == expected
+    found = near_copies(docs).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == expected
 
 
 @pytest.mark.parametrize("table", ["documents", "odd_documents", "no_documents"])
