@@ -57,3 +57,11 @@ def test_review_text_with_other_line_separators(spark):
     lines = ["product/productId: B1", "review/userId: A1", "review/text: one\u0085two\u2028three"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
     assert parse_review_dump(df).select(F.col("text")).first()[0] == "one\u0085two\u2028three"
+
+
+def test_text_after_json_is_malformed(spark):
+    """Values made up for the test: one JSON value counts, with anything after it none does."""
+    valid = ['{"a": 1}', " [1, 2] ", "null", "0", '"x],[y"']
+    invalid = ['{"a": 1} x', '{"a": 1}{"b": 2}', "1, 2", "1], [2", "1, 0], [", "]", " ", "{"]
+    found = messages.inspect_messages(topic(spark, [value.encode() for value in valid + invalid])).collect()
+    assert [r.value_text for r in sorted(found, key=lambda r: r.offset) if r.parsed] == valid
