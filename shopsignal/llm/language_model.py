@@ -12,6 +12,7 @@ tables bounded by the number of clustered words reach the driver.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,27 +61,64 @@ def _counted(batches: Iterator[pa.RecordBatch], names: list[str], values) -> Ite
         yield flush()
 
 
-def word_uses(docs: DataFrame) -> DataFrame:
-    """word, n (uses in training documents), block: the words of each partition of ``docs``."""
-    def values(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        names, bounds = _tokens(batch)
-        trains = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        return names, np.repeat(trains.astype(np.int64), np.diff(bounds))
+def chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, held_out) in one chunk per partition, each with a list of its words.
+
+    Rows with a ``word`` say at which ``place`` of the chunk's list it stands and
+    how often training documents use it there (``n``). The others are the
+    documents, their words given by ``places`` (32 bits each). Write the result
+    before use: chunks are named anew whenever it is computed.
+    """
+    def rows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        name = int.from_bytes(os.urandom(8), "little", signed=True)
+        words, places = np.unique(np.concatenate([names for _, names, _ in held]), return_inverse=True)
+        places = places.astype(np.uint32)
+        uses, at = np.zeros(len(words), np.int64), 0
+        for batch, names, bounds in held:
+            here = places[at:at + len(names)]
+            at += len(names)
+            trains = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            uses += np.bincount(here[np.repeat(trains, np.diff(bounds))], minlength=len(words))
+            texts = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(4 * bounds.astype(np.int64)), pa.py_buffer(here)])
+            yield table(name, batch.num_rows, doc_id=batch.column("doc_id"), held_out=batch.column("held_out"),
+                        places=texts.cast(pa.binary()))
+        for a in range(0, len(words), 1 << 16):
+            part = slice(a, a + (1 << 16))
+            size = len(words[part])
+            yield table(name, size, word=pa.array(words[part].view(np.int64)), n=pa.array(uses[part]),
+                        place=pa.array(np.arange(a, a + size, dtype=np.int32)))
+
+    def table(name: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
+        columns["chunk"] = pa.array(np.full(size, name))
+        return pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in sliced(batches, "text"):
+            names, bounds = _tokens(batch)
+            held.append((batch.select(["doc_id", "held_out"]), names, bounds))
+        if held:
+            yield from rows(held)
 
-    counts = on_batches(docs.select("text", "held_out"), lambda x: _counted(x, ["word", "n"], values),
-                        "word long, n long")
-    return counts.withColumn("block", F.spark_partition_id())
+    schema = pa.schema([("chunk", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+                        ("places", pa.binary()), ("word", pa.int64()), ("n", pa.int64()), ("place", pa.int32())])
+    return on_batches(docs.select("doc_id", "held_out", "text"), run,
+                      "chunk long, doc_id long, held_out boolean, places binary, word long, n long, place int")
 
 
 def class_bigrams(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each of ``words`` (sorted) follows each other one; the last row and column stand for the rest."""
+    """How often each of ``words`` (sorted) follows each other one; the last row and column stand for the rest.
+
+    A text follows the end of another one.
+    """
     size = len(words) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in sliced(batches, "text"):
             which = _index(words, _tokens(batch)[0])
-            total += np.bincount(which[:-1] * size + which[1:], minlength=len(total))
+            total += np.bincount(which * size + np.roll(which, -1), minlength=len(total))
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "n": total[cells]})
 
@@ -176,14 +214,14 @@ def score(docs: DataFrame, held_out: Column, clustered: int = CLUSTERED, classes
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (an
     add-one unigram model) and score, both as log10 probabilities of the text. An
     unseen word gets an equal part of the probability of all unseen words. A
-    null text counts as empty. ``docs`` must give the same partitions when it is
-    read again, as files do.
+    null text counts as empty.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                        held_out.alias("held_out"))
     training = docs.where("not held_out")
-    uses = materialize(word_uses(docs), "word-uses")
+    chunked = materialize(chunks(docs), "word-chunks")
+    uses = chunked.where("word is not null")
     counts = materialize(uses.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0"), "word-counts")
     total = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v"), F.count_if(F.col("c") == 1).alias("once"),
                        F.count_if(F.col("c") == 2).alias("twice")).first()
@@ -204,30 +242,33 @@ def score(docs: DataFrame, held_out: Column, clustered: int = CLUSTERED, classes
     end = int(of[_index(top, np.array([_END]))[0]]) if len(top) else 0
 
     def look_up(left: pa.Table, right: pa.Table) -> pa.Table:
-        """Classes and counts of one block's texts from the table of its words."""
-        order = np.argsort(words := right.column("word").to_numpy().view(np.uint64))
-        words, c = words[order], np.append(right.column("c").to_numpy()[order], 0)
-        kind = np.append(right.column("class").to_numpy()[order], 255).astype(np.uint8)
+        """Classes and counts of one chunk's texts from the table of its words."""
+        if not left.num_rows:
+            return schema.empty_table()
+        left = left.combine_chunks()
+        texts = left.column("places").combine_chunks().cast(pa.large_binary())
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] // 4
+        at = np.frombuffer(texts.buffers()[2], np.uint32, bounds[-1])[bounds[0]:]
+        bounds = bounds - bounds[0]
+        c, kind = np.zeros(at.max() + 1, np.int64), np.full(at.max() + 1, 255, np.uint8)
+        known = right.column("place").to_numpy()
+        c[known], kind[known] = right.column("c").to_numpy(), right.column("class").to_numpy()
         base = np.log10((c + 1) / (n + distinct + 1))
-        inside = np.append(np.log10(c[:-1] / sums[kind[:-1]] * (1 - unseen)), np.log10(unseen / kinds))
-        out = []
-        for batch in sliced(left.to_batches(), "text"):
-            names, bounds = _tokens(batch)
-            at = _index(words, names)
-            cells = [np.add.reduceat(x, bounds[:-1]) for x in ((c[at] > 0).astype(np.int64), base[at], inside[at])]
-            found = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(kind[at])])
-            out.append(pa.record_batch([batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(bounds)),
-                                        *map(pa.array, cells), found.cast(pa.binary())], list(columns)))
-        return pa.Table.from_batches(out, schema) if out else schema.empty_table()
+        inside = np.full(len(c), np.log10(unseen / kinds))
+        inside[known] = np.log10(c[known] / sums[kind[known]] * (1 - unseen))
+        cells = [np.add.reduceat(x[at], bounds[:-1]) for x in ((c > 0).astype(np.int64), base, inside)]
+        found = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(kind[at])])
+        return pa.table([left.column("doc_id"), left.column("held_out"), pa.array(np.diff(bounds)),
+                         *map(pa.array, cells), found.cast(pa.binary())], schema=schema)
 
     columns = {"doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
                "base_score": pa.float64(), "inside": pa.float64(), "classes": pa.binary()}
     schema = pa.schema(list(columns.items()))
     ship_package(spark)
-    blocks = docs.withColumn("block", F.spark_partition_id())
-    known = uses.select("block", "word").distinct().join(table, "word")
-    placed = materialize(blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    texts = chunked.where("places is not null").select("chunk", "doc_id", "held_out", "places")
+    known = uses.join(table, "word").select(F.col("chunk").alias("of"), "place", "c", "class")
+    placed = materialize(texts.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(
         look_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, inside double, "
                  "classes binary"), "class-texts")
     follows = _transitions(placed.where("not held_out").select("classes"), size, end)

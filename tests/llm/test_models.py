@@ -54,3 +54,13 @@ def test_exchange_separates_two_vocabularies():
     bigrams[10:20, 10:20] = rng.integers(50, 100, (10, 10))
     of = exchange(bigrams, classes=2)
     assert len(set(of[:10])) == len(set(of[10:20])) == 1 and of[0] != of[10]
+
+
+def test_scores_do_not_depend_on_partitions(documents):
+    """Every read deals the documents to other partitions."""
+    now = F.expr("pmod(hash(doc_id, reflect('java.lang.System', 'nanoTime')), 7)")
+    moving = documents.select("doc_id", "text", now.alias("k")).repartition(7, "k").drop("k")
+    found, expected = [
+        sorted((r.doc_id, r.n_known, round(r.base_score, 4), round(r.score, 4))
+               for r in score(docs, F.col("doc_id") % 7 == 2).collect()) for docs in (moving, documents)]
+    assert found == expected
