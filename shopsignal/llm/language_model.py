@@ -29,6 +29,8 @@ CLUSTERED = 600
 CLASSES = 30
 SWEEPS = 8
 _HELD_WORDS = 8_000_000
+# Words of the texts that are looked up together, give or take one slice or text.
+CHUNK_WORDS = 4_000_000
 # Words are named by 58 bits of their hash; the low bits hold a class where needed.
 _NAME = ~np.uint64(63)
 _END = np.uint64(0x5851F42D4C957F2D) & _NAME
@@ -61,8 +63,8 @@ def _counted(batches: Iterator[pa.RecordBatch], names: list[str], values) -> Ite
         yield flush()
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, held_out) in one chunk per partition, each with a list of its words.
+def chunks(docs: DataFrame, most: int = CHUNK_WORDS) -> DataFrame:
+    """``docs`` (doc_id, text, held_out) in chunks of about ``most`` words, each with a list of its words.
 
     Rows with a ``word`` say at which ``place`` of the chunk's list it stands and
     how often training documents use it there (``n``). The others are the
@@ -94,10 +96,14 @@ def chunks(docs: DataFrame) -> DataFrame:
         return pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, size = [], 0
         for batch in sliced(batches, "text"):
             names, bounds = _tokens(batch)
+            if held and size + len(names) > most:
+                yield from rows(held)
+                held, size = [], 0
             held.append((batch.select(["doc_id", "held_out"]), names, bounds))
+            size += len(names)
         if held:
             yield from rows(held)
 

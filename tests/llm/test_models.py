@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.functions.grouping import materialize
 from shopsignal.llm.language import UNDETERMINED, held_out, identify, train
-from shopsignal.llm.language_model import exchange, score
+from shopsignal.llm.language_model import chunks, exchange, score
 
 
 def test_language_of_held_out_documents(documents, odd_documents, no_documents):
@@ -64,3 +65,14 @@ def test_scores_do_not_depend_on_partitions(documents):
         sorted((r.doc_id, r.n_known, round(r.base_score, 4), round(r.score, 4))
                for r in score(docs, F.col("doc_id") % 7 == 2).collect()) for docs in (moving, documents)]
     assert found == expected
+
+
+def test_one_partition_makes_several_chunks(documents):
+    docs = documents.select("doc_id", "text", F.lit(False).alias("held_out"))
+    docs = docs.union(docs).union(docs).union(docs).coalesce(1)
+    found = materialize(chunks(docs, most=1000), "chunks-test")
+    texts = found.where("places is not null")
+    assert texts.count() == docs.count()
+    sizes = [r[1] for r in texts.groupBy("chunk").agg(F.sum(F.octet_length("places"))).collect()]
+    assert len(sizes) >= 3 and max(sizes) <= sum(sizes) / 2
+    assert found.agg(F.sum("n")).first()[0] == sum(sizes) / 4
