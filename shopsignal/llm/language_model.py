@@ -2,11 +2,11 @@
 
 Exchange clustering puts the commonest words into classes: each word in turn
 moves to the class that makes the training text most likely under the bigrams
-of classes. Every rarer word joins the group of the class that stands out in the
-documents it occurs in. A text's probability is that of its sequence of classes
-times that of each word within its class.
+of classes. Every rarer word then joins the class that gains most by it, judged by
+the same measure from the classes before and after its uses. A text's probability
+is that of its sequence of classes times that of each word within its class.
 
-Word counts, class bigrams and groups come from all training documents. Only
+Word counts, class bigrams and classes come from all training documents. Only
 tables bounded by the number of clustered words reach the driver.
 """
 
@@ -31,7 +31,7 @@ SWEEPS = 8
 _HELD_WORDS = 8_000_000
 # Words of the texts that are looked up together, give or take one slice or text.
 CHUNK_WORDS = 4_000_000
-# Words are named by 58 bits of their hash; the low bits hold a class where needed.
+# Words are named by 58 bits of their hash; the low bits hold a neighbour's class where needed.
 _NAME = ~np.uint64(63)
 _END = np.uint64(0x5851F42D4C957F2D) & _NAME
 
@@ -44,18 +44,16 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch], names: list[str], values) -> Iterator[pa.RecordBatch]:
-    """Distinct values of a partition with their counts; ``values`` gives (value, weight) arrays."""
+    """Distinct values of a partition with their counts; ``values`` gives the values of a batch."""
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
-        value, weight = [np.concatenate(x) for x in zip(*held, strict=True)]
-        distinct, which = np.unique(value, return_inverse=True)
-        return pa.record_batch([pa.array(distinct.view(np.int64)),
-                                pa.array(np.bincount(which, weight, len(distinct)).astype(np.int64))], names)
+        distinct, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(counts)], names)
 
     for batch in sliced(batches, "text"):
         held.append(values(batch))
-        size += len(held[-1][0])
+        size += len(held[-1])
         if size > _HELD_WORDS:
             yield flush()
             held, size = [], 0
@@ -187,31 +185,70 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
     return of
 
 
-def rare_word_groups(docs: DataFrame, words: np.ndarray, of: np.ndarray) -> DataFrame:
-    """word, class of every other word: the class most in excess where the word occurs, as a group of its own."""
-    classes = int(of[-1])
+def joining_gain(after: np.ndarray, before: np.ndarray, own: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """What each class gains in log-likelihood, up to a constant per word, if a word of the rest joins it.
 
-    def values(batch: pa.RecordBatch, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        names, bounds = _tokens(batch)
+    ``after`` and ``before`` count the classes next to each word (by rows), ``own``
+    the times it follows itself. ``between`` holds the bigrams of classes; its
+    last row and column are the rest, the words themselves included.
+    """
+    rest = len(between) - 1
+    inner, uses = between.diagonal()[:rest], between.sum(axis=1)[:rest]
+    gain = _xlogx(inner + after[:, :rest] + before[:, :rest] + own[:, None]) - _xlogx(inner)
+    gain -= 2 * (_xlogx(uses + (after.sum(axis=1) + own)[:, None]) - _xlogx(uses))
+    for here, there, table in ((after, before, between), (before, after, between.T)):
+        # The word's own uses leave the rest first.
+        left = table[:rest, rest] - there[:, :rest]
+        gain += _xlogx(left + here[:, rest:]) - _xlogx(left)
+        word, neighbour = np.nonzero(here[:, :rest])
+        if len(word):
+            cells = table[:rest, neighbour].T
+            more = _xlogx(cells + here[word, neighbour][:, None]) - _xlogx(cells)
+            more[np.arange(len(word)), neighbour] = 0
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            gain[word[first]] += np.add.reduceat(more, first)
+    return gain
+
+
+def other_words(docs: DataFrame, words: np.ndarray, of: np.ndarray, between: np.ndarray) -> DataFrame:
+    """word, class of every word that isn't one of ``words``: the class that gains most by it."""
+    size = len(between)
+    rest = size - 1
+
+    def values(batch: pa.RecordBatch) -> np.ndarray:
+        """Words with the class after them, that before them, or the mark of a word that follows itself."""
+        names = _tokens(batch)[0]
         found = of[_index(words, names)]
-        doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-        share = np.bincount(doc * (classes + 1) + found, minlength=batch.num_rows * (classes + 1))
-        share = share.reshape(-1, classes + 1)[:, :classes]
-        share = share / np.maximum(1, share.sum(axis=1, keepdims=True))
-        excess = share * np.log(np.maximum(share, 1e-9) / usual)
-        rare = found == classes
-        return names[rare] | excess.argmax(axis=1)[doc][rare].astype(np.uint64), np.ones(rare.sum(), np.int64)
+        rare = found == rest
+        again = names == np.roll(names, -1)
+        after = np.where(again, 2 * size, np.roll(found, -1))[rare].astype(np.uint64)
+        first = rare & ~np.roll(again, 1)
+        return np.concatenate([names[rare] | after, names[first] | (size + np.roll(found, 1)[first]).astype(np.uint64)])
+
+    def place(names: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        word = names & _NAME
+        new = np.append(True, word[1:] != word[:-1])
+        cells = (np.cumsum(new) - 1) * 64 + (names & ~_NAME).astype(np.int64)
+        counts = np.bincount(cells, n, 64 * new.sum()).astype(np.int64).reshape(-1, 64)
+        gain = joining_gain(counts[:, :size], counts[:, size:2 * size], counts[:, 2 * size], between)
+        return pa.record_batch({"word": word[new].view(np.int64), "class": gain.argmax(axis=1).astype(np.int32)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(batches, ["vote", "n"], lambda batch: values(batch, shared.value))
+        names, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            names = np.append(names, batch.column("next").to_numpy().view(np.uint64))
+            n = np.append(n, batch.column("n").to_numpy())
+            # The last word may go on in the next batch.
+            whole = int(np.argmax(names & _NAME == names[-1] & _NAME)) if len(names) else 0
+            if whole:
+                yield place(names[:whole], n[:whole])
+                names, n = names[whole:], n[whole:]
+        if len(names):
+            yield place(names, n)
 
-    usual = class_bigrams(docs, words).sum(axis=0)
-    usual = np.bincount(of, usual, classes + 1)[:classes]
-    shared = docs.sparkSession.sparkContext.broadcast(np.maximum(usual, 1) / max(1, usual.sum()))
-    votes = on_batches(docs.select("text"), run, "vote long, n long").groupBy("vote").agg(F.sum("n").alias("n"))
-    group = F.col("vote").bitwiseAND(F.lit(63))
-    return (votes.select(F.col("vote").bitwiseAND(F.lit(-64)).alias("word"), (group + classes).alias("class"), "n")
-            .groupBy("word").agg(F.max_by("class", F.struct("n", "class")).cast("int").alias("class")))
+    counts = on_batches(docs.select("text"), lambda x: _counted(x, ["next", "n"], values), "next long, n long")
+    dealt = counts.repartition(F.col("next").bitwiseAND(F.lit(-64))).sortWithinPartitions("next")
+    return on_batches(dealt, run, "word long, class int")
 
 
 def score(docs: DataFrame, held_out: Column, clustered: int = CLUSTERED, classes: int = CLASSES) -> DataFrame:
@@ -220,7 +257,7 @@ def score(docs: DataFrame, held_out: Column, clustered: int = CLUSTERED, classes
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (an
     add-one unigram model) and score, both as log10 probabilities of the text. An
     unseen word gets an equal part of the probability of all unseen words. A
-    null text counts as empty.
+    null text counts as empty. There can be 30 ``classes`` at most.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
@@ -235,14 +272,17 @@ def score(docs: DataFrame, held_out: Column, clustered: int = CLUSTERED, classes
     unseen = (total["once"] + 1) / (n + 2)
     kinds = max(1.0, total["once"] ** 2 / (2 * (total["twice"] + 1)))
 
-    top = counts.orderBy(F.desc("c"), "word").limit(clustered).toArrow().column("word").to_numpy()
+    # The end of a text is always among the clustered words.
+    ends = F.col("word") == F.lit(int(_END.astype(np.int64)))
+    top = counts.orderBy(F.desc(ends), F.desc("c"), "word").limit(clustered).toArrow().column("word").to_numpy()
     top = np.sort(top.view(np.uint64))
-    of = exchange(class_bigrams(training, top), classes)
-    groups = rare_word_groups(training, top, of)
+    bigrams = class_bigrams(training, top)
+    of = exchange(bigrams, classes)
+    member = np.eye(classes + 1, dtype=np.int64)[of]
+    others = other_words(training, top, of, member.T @ bigrams @ member)
     named = spark.createDataFrame(pa.table({"word": top.view(np.int64), "class": of[:-1].astype(np.int32)}))
-    table = materialize(counts.join(groups.union(named.select("word", F.col("class").cast("int"))), "word"), "word-classes")
-    size = 2 * classes
-    sums = np.ones(size)
+    table = materialize(counts.join(others.union(named.select("word", F.col("class").cast("int"))), "word"), "word-classes")
+    sums = np.ones(classes)
     for row in table.groupBy("class").agg(F.sum("c").alias("c")).collect():
         sums[row["class"]] = row["c"]
     end = int(of[_index(top, np.array([_END]))[0]]) if len(top) else 0
@@ -277,7 +317,7 @@ def score(docs: DataFrame, held_out: Column, clustered: int = CLUSTERED, classes
     placed = materialize(texts.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(
         look_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, inside double, "
                  "classes binary"), "class-texts")
-    follows = _transitions(placed.where("not held_out").select("classes"), size, end)
+    follows = _transitions(placed.where("not held_out").select("classes"), classes, end)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

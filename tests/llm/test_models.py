@@ -5,12 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.functions.grouping import materialize
 from shopsignal.llm.language import UNDETERMINED, held_out, identify, train
-from shopsignal.llm.language_model import chunks, exchange, score
+from shopsignal.llm.language_model import _END, _NAME, chunks, class_bigrams, exchange, other_words, score
+from shopsignal.llm.words import hashed_words
 
 
 def test_language_of_held_out_documents(documents, odd_documents, no_documents):
@@ -76,3 +78,32 @@ def test_one_partition_makes_several_chunks(documents):
     sizes = [r[1] for r in texts.groupBy("chunk").agg(F.sum(F.octet_length("places"))).collect()]
     assert len(sizes) >= 3 and max(sizes) <= sum(sizes) / 2
     assert found.agg(F.sum("n")).first()[0] == sum(sizes) / 4
+
+
+def test_every_other_word_joins_its_best_class(spark):
+    """Made-up texts of 40 words, of which 12 have classes."""
+    rng = np.random.default_rng(5)
+    texts = [[f"w{i}" for i in np.minimum(rng.geometric(0.08, 30), 40)] for _ in range(60)]
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string").repartition(3)
+    kinds = [f"w{i}" for i in range(1, 41)]
+    names = dict(zip(kinds, hashed_words(pa.array([" ".join(kinds)])).hashes & _NAME, strict=True))
+    names[None] = _END
+    classed = [None, *kinds[:11]]
+    words = np.sort(np.array([names[w] for w in classed], np.uint64))
+    of = np.append(np.arange(12) % 4, 4)
+    given = {w: int(of[np.searchsorted(words, names[w])]) for w in classed}
+    sequence = [w for t in texts for w in (*t, None)]
+
+    def likelihood(classes):
+        found = [classes.get(w, 4) for w in sequence]
+        pairs = Counter(zip(found, found[1:] + found[:1], strict=True))
+        return sum(n * math.log(n) for n in pairs.values()) - 2 * sum(n * math.log(n) for n in Counter(found).values())
+
+    member = np.eye(5, dtype=np.int64)[of]
+    placed = other_words(docs, words, of, member.T @ class_bigrams(docs, words) @ member).collect()
+    placed = {r["word"]: r["class"] for r in placed}
+    others = set(sequence) - set(classed)
+    assert len(placed) == len(others) > 20
+    for word in others:
+        gains = [likelihood(given | {word: k}) for k in range(4)]
+        assert gains[placed[int(names[word].astype(np.int64))]] > max(gains) - 1e-6
