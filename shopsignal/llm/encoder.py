@@ -24,13 +24,14 @@ _BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(_UNPRINTED)}
 
 
 class TextEncoder:
-    """Encodes texts as ``Tokenizer.encode`` does, without special tokens.
+    """Encodes texts as ``Tokenizer.encode`` does with ``add_special_tokens=False``.
 
     The split patterns of byte-level and word vocabularies never join text
     across the last white-space character before a word. So each word, with
     its leading space or line feed, is encoded once per worker and looked up
     afterwards. The table of known words is emptied when it reaches a million
-    entries.
+    entries. A text that holds an added token, such as ``<|endoftext|>``, is encoded
+    whole, since these tokens may span or cut words.
     """
 
     def __init__(self, path: str) -> None:
@@ -39,7 +40,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
         self._code = "H" if self.dtype.itemsize == 2 else "I"
@@ -87,6 +88,9 @@ class TextEncoder:
         return [self._text(text) if text else b"" for text in texts]
 
     def _text(self, text: str) -> bytes:
+        for token in self._added:
+            if token in text:
+                return self._plain(text)
         text = "\n" + text
         if ("  " in text or "\n\n" in text or "\n " in text or " \n" in text or text[-1] == " "
                 or _RARE_SPACE.search(text)):

@@ -16,7 +16,6 @@ from shopsignal.session import checkpoint_dir
 
 def direct(name, texts, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end], "<u4") for t in texts]
 
 
@@ -24,7 +23,7 @@ def direct(name, texts, end):
 def test_encoder_equals_library(documents, odd_documents, name):
     texts = [r.text for r in documents.limit(150).collect() + odd_documents.collect()]
     texts += ["a   b", "a \n b", "x\n", "\ny", " lead", "trail ", "don't 's, ok.", "a\t \tb", "ab.. c,d.",
-              "<|endoftext|> hi", "é x", "\x1c a\x1c b", "İI", "1,5. 7."]
+              "<|endoftext|> hi", "a<|endoftext|>b  c <|startoftext|>\n", "é x", "\x1c a\x1c b", "İI", "1,5. 7."]
     encoder = TextEncoder(tokenizer_file(name))
     found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)]
     assert found == [ids[:-1].tolist() for ids in direct(name, texts, 0)]
