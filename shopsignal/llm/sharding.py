@@ -58,13 +58,14 @@ def with_shards(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
     """Add ``shard`` to ``docs`` (doc_id, text, ...): 1 followed by the bits of the row's bucket.
 
     The texts of a shard hold at most ``limit`` UTF-8 bytes, unless it is a
-    single text. Null texts count no bytes; null ids hash alike. ``docs`` must
-    give the same rows in the same order when it is read again, as files do.
+    single text. Null texts count no bytes; null ids hash alike. The rows are
+    written with their hashes first, since places change when input is read again.
     """
     place = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 32)
     by_id = F.xxhash64(F.col("doc_id")).bitwiseAND(F.lit(-(1 << 32)))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     rows = docs.drop("shard").withColumns({"_hash": by_id.bitwiseOR(place), "_bytes": size})
+    rows = materialize(rows, "hashed-rows")
     levels = directory(rows.select("_hash", "_bytes"), limit)
     for i, (bits, leaves) in enumerate(levels):
         named = leaves.select(F.col("cell").alias("_cell"), F.col("depth").alias(f"_depth{i}"))

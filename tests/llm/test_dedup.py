@@ -55,3 +55,13 @@ def test_one_id_with_most_rows_still_splits(spark):
     docs = spark.range(3000).select(F.lit(7).cast("long").alias("doc_id"), F.lit("x" * 100).alias("text"))
     sizes = with_shards(docs, 20_000).groupBy("shard").agg(F.sum("n_bytes").alias("size")).collect()
     assert sum(r["size"] for r in sizes) == 300_000 and max(r["size"] for r in sizes) <= 20_000
+
+
+def test_shards_of_one_id_do_not_depend_on_partitions(spark):
+    """A made-up table of one id whose rows come in another order at every read."""
+    now = F.expr("pmod(hash(id, reflect('java.lang.System', 'nanoTime')), 7)")
+    docs = (spark.range(3000).withColumn("k", now).repartition(7, "k")
+            .select(F.lit(7).cast("long").alias("doc_id"), F.repeat(F.lit("x"), F.col("id").cast("int") % 200).alias("text")))
+    sizes = with_shards(docs, 5_000).groupBy("shard").agg(F.sum("n_bytes").alias("size")).collect()
+    assert all(r["shard"] is not None and r["size"] <= 5_000 for r in sizes)
+    assert sum(r["size"] for r in sizes) == 15 * sum(range(200))
