@@ -1,10 +1,9 @@
 """Remove passages of 35 words and more that occur more than once in a corpus.
 
 The corpus is its own reference, indexed by anchors: in each window of 35 words,
-the 12-word phrase with the smallest hash. Equal windows have equal anchors, so a
-document is parsed greedily into factors, runs of windows whose anchors the
-index holds at least twice. Only windows inside factors go on. Their full word
-sequences are then counted, which settles exactly where each factor ends.
+the 12-word phrase with the smallest hash. Equal windows have equal anchors, so
+only windows whose anchors the index holds at least twice go on. Their full word
+sequences are then counted, which settles exactly where each passage ends.
 """
 
 from __future__ import annotations
