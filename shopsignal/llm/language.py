@@ -19,6 +19,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shopsignal.llm.tasks import on_batches
 from shopsignal.llm.words import mix, sliced, text_buffers
@@ -143,7 +144,7 @@ def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", row_bytes=4 * FEATURES):
             x = features(batch.column("text"))
             values = pa.array(x.astype(np.float64).ravel())
             cuts = pa.array(np.arange(len(x) + 1) * FEATURES, pa.int32())
@@ -166,26 +167,27 @@ def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     return LanguageModel(languages, families, pairs)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to ``docs``, from the column text alone.
+def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add a ``language`` and its ``score`` (0 to 1) to ``docs``, from the column text alone.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. Input columns with the added names are replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    schema = docs.drop("lang_pred", "score").schema.add("lang_pred", "string").add("score", "double")
+    docs = docs.drop(language, score)
+    schema = StructType([*docs.schema, StructField(language, StringType()), StructField(score, DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", row_bytes=4 * FEATURES):
             known = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False)
             known = known.to_numpy(zero_copy_only=False)
-            best, score = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
+            best, sure = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
             if shared.value.languages and known.any():
-                best[known], score[known] = shared.value.predict(features(batch.column("text").filter(known)))
-            yield pa.record_batch([*batch.columns, pa.array(best, pa.string()), pa.array(score)],
-                                  [*batch.schema.names, "lang_pred", "score"])
+                best[known], sure[known] = shared.value.predict(features(batch.column("text").filter(known)))
+            yield pa.record_batch([*batch.columns, pa.array(best, pa.string()), pa.array(sure)],
+                                  [*batch.schema.names, language, score])
 
-    return on_batches(docs.drop("lang_pred", "score"), run, schema)
+    return on_batches(docs, run, schema)
 
 
 def held_out() -> Column:

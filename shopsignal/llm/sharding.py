@@ -54,18 +54,21 @@ def directory(rows: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
         shallow, bits = bits + 1, min(_DEEPEST, bits + 10)
 
 
-def with_shards(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
+def with_shards(docs: DataFrame, limit: int = LIMIT, place: Column | None = None) -> DataFrame:
     """Add ``shard`` to ``docs`` (doc_id, text, ...): 1 followed by the bits of the row's bucket.
 
     The texts of a shard hold at most ``limit`` UTF-8 bytes, unless it is a
-    single text. Null texts count no bytes; null ids hash alike. The rows are
-    written with their hashes first, since places change when input is read again.
+    single text. Null texts count no bytes; null ids hash alike. ``place`` is a long
+    that differs between rows of one id and is the same at every read. Without it the
+    rows are written with their hashes first, since their order changes when input is read again.
+    An input column ``shard`` or ``n_bytes`` is replaced.
     """
-    place = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 32)
+    half = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id() if place is None else place), 32)
     by_id = F.xxhash64(F.col("doc_id")).bitwiseAND(F.lit(-(1 << 32)))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    rows = docs.drop("shard").withColumns({"_hash": by_id.bitwiseOR(place), "_bytes": size})
-    rows = materialize(rows, "hashed-rows")
+    rows = docs.withColumns({"_hash": by_id.bitwiseOR(half), "_bytes": size}).drop("shard", "n_bytes")
+    if place is None:
+        rows = materialize(rows, "hashed-rows")
     levels = directory(rows.select("_hash", "_bytes"), limit)
     for i, (bits, leaves) in enumerate(levels):
         named = leaves.select(F.col("cell").alias("_cell"), F.col("depth").alias(f"_depth{i}"))
@@ -78,9 +81,9 @@ def with_shards(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
             .withColumnRenamed("_bytes", "n_bytes"))
 
 
-def write_shards(docs: DataFrame, path: str, limit: int = LIMIT) -> DataFrame:
+def write_shards(docs: DataFrame, path: str, limit: int = LIMIT, place: Column | None = None) -> DataFrame:
     """Write ``docs`` to one folder per shard under ``path`` and read them back."""
-    rows = with_shards(docs, limit)
+    rows = with_shards(docs, limit, place)
     rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -89,4 +92,6 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents in shards of at most 32 MB of text; doc_id, shard and n_bytes of each."""
     path = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return write_shards(docs, path).select("doc_id", F.col("shard").cast("long"), "n_bytes")
+    # Parquet names each row by its file and its place there.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return write_shards(docs, path, place=place).select("doc_id", F.col("shard").cast("long"), "n_bytes")

@@ -162,12 +162,15 @@ def shingle_set(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     return out[first]
 
 
-def sliced(batches: Iterator[pa.RecordBatch], text: str, budget: int = 4 << 20
+def sliced(batches: Iterator[pa.RecordBatch], text: str, budget: int = 4 << 20, row_bytes: int = 0
            ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``budget`` bytes of text or one row."""
+    """Cut record batches so that each holds about ``budget`` bytes of text or one row.
+
+    ``row_bytes`` is what a row takes besides its text, so that many short texts stay within the budget too.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        total = np.cumsum(sizes, dtype=np.int64)
+        total = np.cumsum(sizes, dtype=np.int64) + row_bytes * np.arange(1, len(sizes) + 1)
         at, done = 0, 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(total, done + budget, "right")))

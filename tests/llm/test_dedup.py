@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm.sharding import with_shards
+from shopsignal.llm.sharding import with_shards, write_shards
 from shopsignal.llm.substring_dedup import remove_repeats
 
 
@@ -57,6 +57,18 @@ def test_one_id_with_most_rows_still_splits(spark):
     assert sum(r["size"] for r in sizes) == 300_000 and max(r["size"] for r in sizes) <= 20_000
 
 
+def test_shards_of_a_file_need_no_copy(spark, tmp_path):
+    """A made-up file in which every row has the same id, with columns named like the added ones."""
+    path = str(tmp_path / "docs")
+    docs = spark.range(3000).selectExpr("7L as doc_id", "repeat('x', cast(id % 200 as int)) as text", "id as n_bytes", "1 as shard")
+    docs.repartition(3).write.parquet(path)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    found = write_shards(spark.read.parquet(path), str(tmp_path / "shards"), 5_000, place)
+    sizes = found.groupBy("shard").agg(F.sum("n_bytes").alias("size")).collect()
+    assert sum(r["size"] for r in sizes) == 15 * sum(range(200)) and max(r["size"] for r in sizes) <= 5_000
+    assert found.count() == 3000
+
+
 def test_shards_of_one_id_do_not_depend_on_partitions(spark):
     """A made-up table of one id whose rows come in another order at every read."""
     now = F.expr("pmod(hash(id, reflect('java.lang.System', 'nanoTime')), 7)")
