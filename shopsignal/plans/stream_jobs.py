@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shopsignal.operators import model, scoring
 from shopsignal.plans import common
+from shopsignal.plans.cleaning_jobs import CLEAN_RATINGS_SQL
 from shopsignal.sources.tables import table_path
-from shopsignal.streaming import jobs
+from shopsignal.streaming import history, jobs, outcomes
 from shopsignal.streaming import messages as msg
 
 # ---------------------------------------------------------------------------
@@ -141,6 +142,22 @@ def clean_recommendation_items_job(spark: SparkSession, data_dir: str) -> DataFr
     return msg.clean_recommendation_items(raw)
 
 
+def rating_history_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rating history after the stream of rating events has been merged into it."""
+    out = jobs.scratch_table(spark, "rating-history")
+    history.create_history(common.clean_ratings(spark, data_dir), out)
+    history.refresh_history(_topic(spark, data_dir, msg.RATINGS_TOPIC), out, f"{out}/_ckpt")
+    return history.read_history(spark, out)
+
+
+def recommendation_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommended product, when and how its user rated it within 30 days."""
+    out = jobs.scratch_table(spark, "outcomes")
+    outcomes.follow_recommendations(_topic(spark, data_dir, msg.RECOMMENDATIONS_TOPIC),
+                                    _topic(spark, data_dir, msg.RATINGS_TOPIC), out)
+    return outcomes.read_outcomes(spark, out)
+
+
 def rating_event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating history as rating-event messages with rejects and range flags."""
     return msg.encode_rating_events(common.raw(spark, data_dir, "user_ratings")).drop("message")
@@ -242,3 +259,36 @@ SELECT user_id, product_id, score, cf_score, cb_score, popularity_score, partiti
 WHERE score IS NOT NULL AND product_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY "timestamp", partition, "offset", position) = 1
 """
+
+RATING_HISTORY_REFRESH_SQL = f"""
+WITH d AS ({DECODE_RATING_EVENTS_SQL}),
+e AS (SELECT trim(user_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS user_id,
+             trim(product_id, ' '||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS product_id, rating,
+             event_ts AS rated_at FROM d WHERE accepted),
+v AS (SELECT * FROM e WHERE user_id NOT IN ('', 'unknown') AND product_id <> '' AND rating BETWEEN 1 AND 5),
+h AS (SELECT user_id, product_id, rating, CAST(to_timestamp(time) AS TIMESTAMP) AS rated_at FROM ({CLEAN_RATINGS_SQL})),
+b AS (SELECT *, 'event' AS source FROM v UNION ALL SELECT *, 'history' FROM h)
+SELECT user_id, product_id, rating, rated_at, source FROM b
+QUALIFY row_number() OVER (PARTITION BY user_id, product_id
+                           ORDER BY rated_at DESC NULLS LAST, source DESC, rating DESC) = 1
+"""
+
+RECOMMENDATION_OUTCOMES_SQL = f"""
+WITH {_REC_MESSAGES},
+u AS (SELECT partition, "offset", CAST("timestamp" AS TIMESTAMP) AS recommended_at, v,
+             json_extract_string(v, '$.user_id') AS user_id FROM o
+      WHERE json_type(v, '$.user_id') = 'VARCHAR' AND json_extract_string(v, '$.user_id') <> ''
+        AND json_type(v, '$.recommendations') = 'ARRAY'),
+it AS (SELECT partition, "offset", recommended_at, user_id,
+              unnest(range(CAST(json_array_length(v, '$.recommendations') AS BIGINT))) AS position,
+              unnest(CAST(json_extract(v, '$.recommendations') AS JSON[])) AS i FROM u),
+p AS (SELECT DISTINCT partition, "offset", position, user_id, json_extract_string(i, '$.product_id') AS product_id,
+             CASE WHEN json_type(i, '$.type') = 'VARCHAR' THEN json_extract_string(i, '$.type') END AS type, recommended_at
+      FROM it WHERE json_type(i, '$.product_id') = 'VARCHAR' AND json_extract_string(i, '$.product_id') <> ''),
+r AS ({DECODE_RATING_EVENTS_SQL})
+SELECT p.partition, p."offset", p.position, p.user_id, p.product_id, p.type, p.recommended_at,
+       r.event_ts AS rated_at, r.rating
+FROM p LEFT JOIN r ON r.accepted AND r.user_id = p.user_id AND r.product_id = p.product_id
+  AND r.event_ts > p.recommended_at AND r.event_ts <= p.recommended_at + INTERVAL 720 HOUR
+QUALIFY row_number() OVER (PARTITION BY p.partition, p."offset", p.position ORDER BY r.event_ts, r.rating DESC) = 1
+"""
