@@ -121,6 +121,34 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
+def histogram_by_entity(ratings: DataFrame, bins: int = 10) -> DataFrame:
+    """A histogram of the ratings of every user and of every product, each between its own extremes.
+
+    Bins are left-closed with exact decimal edges, the last also holds the maximum, and empty
+    ones are kept. Equal ratings make one bin. Ratings are counted by value first, so a
+    product with very many of them is a few rows. Ratings keep ten decimal places.
+    """
+    entity = F.explode(F.array(F.struct(F.lit("user").alias("entity"), F.col("user_id").alias("id")),
+                               F.struct(F.lit("product").alias("entity"), F.col("product_id").alias("id"))))
+    counts = (ratings.select(entity.alias("_e"), F.col("rating").cast("decimal(20, 10)").alias("_x"))
+              .groupBy("_e.entity", "_e.id", "_x").agg(F.count(F.lit(1)).alias("_n")))
+    own = Window.partitionBy("entity", "id")
+    ranged = counts.withColumns({"_lo": F.min("_x").over(own), "_hi": F.max("_x").over(own)})
+    place = F.when(F.col("_lo") == F.col("_hi"), 0).otherwise(
+        F.least(F.expr(f"(_x - _lo) * {bins} div (_hi - _lo)"), F.lit(bins - 1))).cast("int")
+    filled = ranged.groupBy("entity", "id", "_lo", "_hi", place.alias("_bin")).agg(F.sum("_n").alias("_n"))
+    whole = filled.groupBy("entity", "id", "_lo", "_hi").agg(
+        F.map_from_entries(F.collect_list(F.struct("_bin", "_n"))).alias("_rows"))
+    last = F.when(F.col("_lo") == F.col("_hi"), 0).otherwise(bins - 1)
+
+    def edge(step: int):
+        return F.expr(f"cast((_lo * {bins} + (bin + {step}) * (_hi - _lo)) / {bins} as double)")
+
+    return (whole.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
+            .select("entity", "id", "bin", edge(0).alias("lower"), edge(1).alias("upper"),
+                    F.coalesce(F.col("_rows")[F.col("bin")], F.lit(0)).cast("long").alias("rows")))
+
+
 def trim_upper(df: DataFrame, col: str, q: float = 0.95, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """Rows whose value is at or below the q-quantile; nulls dropped."""
     vals = df.where(F.col(col).isNotNull())

@@ -140,6 +140,35 @@ def purchase_range_violations(clean: DataFrame) -> DataFrame:
             "bad_helpfulness_values"))
 
 
+def catalog_purchase_report(listings: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What cleaning did to product metadata and to purchases: one row each.
+
+    Rows are counted before and after, and the difference is split by rule: the user
+    ``unknown`` and repeated rows. Prices, users, products and helpfulness describe the rows kept.
+    Listings have no users or helpfulness. Counts over no rows are 0, other figures null.
+    """
+    none, count = F.lit(None), F.count(F.lit(1))
+
+    def figures(name: str, raw: DataFrame, clean: DataFrame, users: bool) -> DataFrame:
+        unknown = F.count_if(F.col("user_id") == "unknown") if users else none.cast("long")
+        before = raw.agg(count.alias("input_rows"), unknown.alias("removed_unknown"))
+        helpfulness = [f("helpfulness") if users else none.cast("double") for f in (F.min, F.max)]
+        after = clean.agg(
+            count.alias("output_rows"), (F.count_distinct("user_id") if users else none.cast("long")).alias("distinct_users"),
+            F.count_distinct("product_id").alias("distinct_products"), F.count("price").alias("priced_rows"),
+            F.count_if(F.isnull("price")).alias("unpriced_rows"), F.avg("price").alias("mean_price"),
+            F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+            helpfulness[0].alias("min_helpfulness"), helpfulness[1].alias("max_helpfulness"))
+        repeated = F.col("input_rows") - F.col("output_rows") - F.coalesce("removed_unknown", F.lit(0))
+        return attach(before, after).select(
+            F.lit(name).alias("table_name"), "input_rows", "removed_unknown", repeated.alias("removed_duplicates"), "output_rows",
+            F.try_divide(F.lit(100.0) * F.col("output_rows"), F.col("input_rows")).alias("percent_kept"),
+            *after.columns[1:])
+
+    return (figures("listings", listings, clean_catalog(listings), False)
+            .unionByName(figures("purchases", purchases, clean_purchases(purchases), True)))
+
+
 def impute_mean(df: DataFrame, col: str) -> DataFrame:
     """Replace nulls in ``col`` with the column's mean (a one-row aggregate)."""
     mean = df.agg(F.avg(col).alias("_mean"))

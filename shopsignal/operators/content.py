@@ -15,7 +15,7 @@ all reviews never becomes one giant text in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -108,48 +108,65 @@ def sparse_rows(weights: DataFrame) -> DataFrame:
             .select("product_id", F.col("_e.idx").alias("idx"), F.col("_e.weight").alias("w")))
 
 
-def lsa(weights: DataFrame, vocab_size: int | None = None, k: int = 150) -> tuple[DataFrame, float]:
-    """Latent vectors X·V_k by MLlib's truncated SVD, and the explained-variance ratio.
+def _gramian(rows: DataFrame, n_terms: int) -> np.ndarray:
+    """Xᵀ X of sparse rows (idx, w) in one pass, and below it the sums of X's columns.
 
-    ``X`` is the uncentred product-by-term TF-IDF matrix. k is clamped to the
-    number of terms and products. V_k is terms x k (bounded by the vocabulary
-    size times k) and is broadcast to compute each product's vector.
+    Each task adds up its own rows, and Spark adds up the tasks. The result is bounded by the vocabulary.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((n_terms + 1, n_terms))
+        for frame in frames:
+            for at in range(0, len(frame), 1024):
+                part = frame.iloc[at:at + 1024]
+                x = np.zeros((len(part), n_terms))
+                for row, idx, w in zip(x, part["idx"], part["w"], strict=True):
+                    row[idx] = w
+                total[:-1] += x.T @ x
+                total[-1] += x.sum(axis=0)
+        if total.any():
+            yield pd.DataFrame({"term": np.arange(n_terms + 1), "sums": list(total)})
+
+    parts = rows.select("idx", "w").mapInPandas(partial, "term int, sums array<double>")
+    sums = (parts.groupBy("term").agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+            .select("term", vector_to_array("sums").alias("sums")).toPandas())
+    out = np.zeros((n_terms + 1, n_terms))
+    out[sums["term"]] = np.stack(sums["sums"])
+    return out
+
+
+def lsa(weights: DataFrame, vocab_size: int | None = None, k: int = 150) -> tuple[DataFrame, float]:
+    """Latent vectors X·V_k by truncated SVD, and the explained-variance ratio.
 
+    ``X`` is the uncentred product-by-term TF-IDF matrix. k is clamped to the number
+    of terms and products. V_k holds the first eigenvectors of Xᵀ X, which takes one pass
+    over the products and is bounded by the vocabulary, as is the broadcast V_k.
+    """
     spark = weights.sparkSession
-    rows = sparse_rows(weights)
-    stats = rows.agg(F.count(F.lit(1)).alias("p")).first()
-    n_products = int(stats["p"])
-    top_idx = weights.agg(F.max("idx")).first()[0]
-    if n_products == 0 or top_idx is None:
-        empty = spark.createDataFrame([], "product_id string, vector array<double>")
-        return empty, 0.0
-    n_terms = vocab_size or int(top_idx) + 1
+    size = weights.agg(F.count_distinct("product_id").alias("products"), F.max("idx").alias("last")).first()
+    n_products = size["products"]
+    if not n_products or size["last"] is None:
+        return spark.createDataFrame([], "product_id string, vector array<double>"), 0.0
+    n_terms = vocab_size or size["last"] + 1
     k = max(1, min(k, n_terms, n_products))
-    rdd = rows.rdd.map(lambda r: Vectors.sparse(n_terms, list(r["idx"]), list(r["w"])))
-    svd = RowMatrix(rdd, numRows=n_products, numCols=n_terms).computeSVD(k, computeU=False)
-    v = np.array(svd.V.toArray(), dtype=float)  # n_terms x k, bounded
+    rows = sparse_rows(weights)
+    table = _gramian(rows, n_terms)
+    gram, sums = table[:-1], table[-1]
+    v = np.linalg.eigh(gram)[1][:, ::-1][:, :k]
     v_b = spark.sparkContext.broadcast(v)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def project(idx: pd.Series, w: pd.Series) -> pd.Series:
         vm = v_b.value
-        return pd.Series([(np.asarray(ws, dtype=float) @ vm[np.asarray(ix, dtype=int)]).tolist()
-                          for ix, ws in zip(idx, w)])
+        return pd.Series([ws @ vm[ix] for ix, ws in zip(idx, w, strict=True)])
 
     vectors = rows.select("product_id", project("idx", "w").alias("vector"))
-    # Explained variance: population variance of output columns over input columns.
-    p = float(n_products)
-    col_stats = weights.groupBy("idx").agg(F.sum("weight").alias("s"),
-                                          F.sum(F.col("weight") ** 2).alias("s2"))
-    total_var = col_stats.agg(F.sum(F.col("s2") / p - (F.col("s") / p) ** 2)).first()[0] or 0.0
-    out_stats = vectors.select(F.posexplode("vector").alias("j", "y")).groupBy("j").agg(
-        F.sum("y").alias("s"), F.sum(F.col("y") ** 2).alias("s2"))
-    out_var = out_stats.agg(F.sum(F.col("s2") / p - (F.col("s") / p) ** 2)).first()[0] or 0.0
-    ratio = out_var / total_var if total_var > 0 else 0.0
-    return vectors, ratio
+    # Population variance of the output columns over that of the input columns, both from the same sums.
+    total = np.trace(gram) / n_products - np.sum((sums / n_products) ** 2)
+    kept = np.sum(v * (gram @ v)) / n_products - np.sum((sums @ v / n_products) ** 2)
+    return vectors, float(kept / total) if total > 0 else 0.0
 
 
 def numeric_features(profiles: DataFrame) -> DataFrame:

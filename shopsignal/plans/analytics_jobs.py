@@ -321,6 +321,11 @@ def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.histogram(common.clean_ratings(spark, data_dir), "rating", 20)
 
 
+def rating_histogram_by_entity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin histogram of every user's and every product's clean ratings."""
+    return analytics.histogram_by_entity(common.clean_ratings(spark, data_dir))
+
+
 def trim_upper_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean purchases whose amount is at or below the 95th percentile."""
     return analytics.trim_upper(common.clean_purchases(spark, data_dir), "amount", 0.95)
@@ -429,3 +434,17 @@ def product_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten highest ratings with their users, and its count, mean and sd."""
     return analytics.product_engagement(common.clean_ratings(spark, data_dir))
+
+RATING_HISTOGRAM_BY_ENTITY_SQL = f"""
+WITH c AS ({CLEAN_RATINGS_SQL}),
+e AS (SELECT 'user' AS entity, user_id AS id, CAST(rating AS DECIMAL(18, 6)) AS x FROM c
+      UNION ALL SELECT 'product', product_id, CAST(rating AS DECIMAL(18, 6)) FROM c),
+b AS (SELECT entity, id, min(x) AS lo, max(x) AS hi FROM e GROUP BY ALL),
+g AS (SELECT *, unnest(range(CASE WHEN lo = hi THEN 1 ELSE 10 END)) AS bin FROM b),
+l AS (SELECT *, lo + bin * (hi - lo) / 10 AS lower, lo + (bin + 1) * (hi - lo) / 10 AS upper FROM g)
+SELECT l.entity, l.id, CAST(l.bin AS INTEGER) AS bin, CAST(lower AS DOUBLE) AS lower, CAST(upper AS DOUBLE) AS upper,
+       count(e.x) AS rows
+FROM l LEFT JOIN e ON e.entity = l.entity AND e.id = l.id AND (lo = hi OR
+  ((e.x - lo) * 10 >= l.bin * (hi - lo) AND ((e.x - lo) * 10 < (l.bin + 1) * (hi - lo) OR l.bin = 9)))
+GROUP BY ALL
+"""

@@ -193,3 +193,24 @@ def write_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     return {"rating_report": cleaning.rating_cleaning_report(raw_ratings),
             "purchase_violations": cleaning.purchase_range_violations(purchases)}
 
+
+
+def catalog_purchase_cleaning_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed per rule, keys kept and ranges, for product metadata and for purchases."""
+    return cleaning.catalog_purchase_report(common.raw(spark, data_dir, "listings"), common.raw(spark, data_dir, "purchases"))
+
+
+CATALOG_PURCHASE_CLEANING_REPORT_SQL = f"""
+WITH l AS ({CLEAN_CATALOG_SQL}), p AS ({CLEAN_PURCHASES_SQL}),
+n AS (SELECT 'listings' AS table_name, count(*) AS input_rows, CAST(NULL AS BIGINT) AS removed_unknown FROM listings
+      UNION ALL SELECT 'purchases', count(*), count(*) FILTER (WHERE user_id = 'unknown') FROM purchases),
+k AS (SELECT 'listings' AS table_name, count(*) AS output_rows, CAST(NULL AS BIGINT) AS distinct_users,
+             count(DISTINCT product_id) AS distinct_products, count(price) AS priced_rows,
+             count(*) - count(price) AS unpriced_rows, avg(price) AS mean_price, min(price) AS min_price,
+             max(price) AS max_price, CAST(NULL AS DOUBLE) AS min_helpfulness, CAST(NULL AS DOUBLE) AS max_helpfulness FROM l
+      UNION ALL SELECT 'purchases', count(*), count(DISTINCT user_id), count(DISTINCT product_id), count(price),
+             count(*) - count(price), avg(price), min(price), max(price), min(helpfulness), max(helpfulness) FROM p)
+SELECT *, input_rows - output_rows - coalesce(removed_unknown, 0) AS removed_duplicates,
+       CASE WHEN input_rows > 0 THEN 100.0 * output_rows / input_rows END AS percent_kept
+FROM n JOIN k USING (table_name)
+"""

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.grouping import materialize
-from shopsignal.operators import cleaning, content
+from shopsignal.functions.grouping import materialize, with_ordinal
+from shopsignal.operators import cleaning, content, scoring
 from shopsignal.plans import common
-from shopsignal.sources.dump import parse_review_dump
+from shopsignal.sources.dump import parse_review_dump, read_dump_files
 from shopsignal.sources.tables import write_table
 
 # ---------------------------------------------------------------------------
@@ -228,10 +228,35 @@ def similar_items_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.similar_items_approx(_unit_vectors(spark, data_dir))
 
 
+def ingest_dump_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Reviews of a dump that lies in one or more text files, numbered from 1 in order of the files' names.
+
+    The table is written to ``out_dir``/reviews, replacing an earlier one, and returned as written.
+    """
+    reviews = parse_review_dump(read_dump_files(spark, path))
+    numbered = with_ordinal(reviews, ["seq"], "_at").withColumn("record_no", F.col("_at") + 1)
+    write_table(numbered.select("record_no", *[c for c in reviews.columns if c != "seq"]), f"{out_dir}/reviews")
+    return spark.read.parquet(f"{out_dir}/reviews")
+
+
+def cb_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the dump's neighbour edges that content normalisation keeps."""
+    edges = materialize(similar_items_job(spark, data_dir), "neighbours")
+    found = scoring.retention(edges, scoring.normalize_cb(edges), "content")
+    return found.select(F.col("rows_before").alias("edges"), F.col("rows_after").alias("kept"),
+                        F.col("retained").alias("retention"))
+
+
 def combine_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined product vectors: LSA text, numeric and category blocks, weighted 0.6/0.3/0.1."""
-    profiles = product_profiles_job(spark, data_dir)
-    weights, _ = content.tfidf(prepared_reviews(spark, data_dir))
+    return combined_features(reviews_job(spark, data_dir))
+
+
+def combined_features(reviews: DataFrame) -> DataFrame:
+    """Combined vectors of the products in parsed ``reviews``."""
+    prepared = materialize(content.prepare_reviews(reviews), "prepared-reviews")
+    profiles = materialize(content.product_profiles(prepared), "profiles")
+    weights, _ = content.tfidf(prepared)
     text, _ = content.lsa(materialize(weights, "tfidf"))
     return content.combine_features(text, content.numeric_features(profiles),
                                     content.category_features(profiles))
@@ -241,11 +266,22 @@ def content_similarity_build_job(spark: SparkSession, data_dir: str, out_dir: st
                                  n: int = 10) -> DataFrame:
     """Whole content job: reviews to combined vectors to the n most similar products.
 
+    Edges are written under ``out_dir`` when given.
+    """
+    edges = combined_neighbours(reviews_job(spark, data_dir), n)
+    if out_dir:
+        write_table(edges, f"{out_dir}/neighbours")
+        return spark.read.parquet(f"{out_dir}/neighbours")
+    return edges
+
+
+def combined_neighbours(reviews: DataFrame, n: int = 10) -> DataFrame:
+    """The n products most similar to each product by text, price, rating and category together.
+
     The combined dense vectors are turned into unit sparse rows so the same
-    blocked exact join serves both feature kinds. Edges are written under
-    ``out_dir`` when given.
+    blocked exact join serves both feature kinds.
     """
-    feats = combine_features_job(spark, data_dir)
+    feats = materialize(combined_features(reviews), "combined-features")
     unit = feats.select(
         "product_id",
         F.aggregate("features", F.lit(0.0), lambda a, x: a + x * x).alias("_sq"), "features")
@@ -254,7 +290,4 @@ def content_similarity_build_job(spark: SparkSession, data_dir: str, out_dir: st
         F.sequence(F.lit(0), F.size("features") - 1).alias("idx"),
         F.when(F.col("_sq") > 0, F.transform("features", lambda x: x / F.sqrt(F.col("_sq"))))
         .otherwise(F.col("features")).alias("w"))
-    edges = content.similar_items(rows, n=n)
-    if out_dir:
-        write_table(edges, f"{out_dir}/neighbours")
-    return edges
+    return content.similar_items(rows, n=n)
