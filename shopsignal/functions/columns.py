@@ -28,6 +28,13 @@ def strip(c) -> Column:
     return F.btrim(col_(c), F.lit(_SPACE_CHARS))
 
 
+def utc_time(seconds) -> Column:
+    """Epoch seconds as the date and time in UTC, whatever the session's time zone."""
+    none = F.lit(0)
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+        none, none, none, col_(seconds).cast("decimal(18, 6)"))
+
+
 def round_half_even(c, places: int) -> Column:
     """Round to ``places`` decimals, halves to even on the binary value.
 

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.columns import round_half_even
+from shopsignal.functions.columns import round_half_even, utc_time
 from shopsignal.functions.grouping import attach, keep_first, quantiles, top_k_per_group, with_ordinal
 
 
 def _utc_date(time_col: str = "time"):
-    return F.to_date(F.timestamp_seconds(F.col(time_col)))
+    return F.to_date(utc_time(time_col))
 
 
 def purchase_overview(purchases: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.columns import is_finite, minmax, round_half_even, strip, text_to_double
+from shopsignal.functions.columns import is_finite, minmax, round_half_even, strip, text_to_double, utc_time
 from shopsignal.functions.grouping import attach, code_id_pairs, keep_first
 
 CLEANING_RULES = ["unknown_user", "empty_id", "duplicate_pair", "invalid_rating", "kept"]
@@ -216,8 +216,8 @@ def interaction_matrix(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
 
 def with_event_time(df: DataFrame, time_col: str = "time") -> DataFrame:
     """Epoch seconds as a UTC timestamp, date and ``yyyy-MM-dd HH:mm:ss`` text."""
-    ts = F.timestamp_seconds(F.col(time_col))
-    return (df.withColumn("event_time", ts)
+    ts = utc_time(time_col)
+    return (df.withColumn("event_time", F.timestamp_seconds(time_col))
               .withColumn("event_date", F.to_date(ts))
               .withColumn("formatted", F.date_format(ts, "yyyy-MM-dd HH:mm:ss")))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.config import ScoringConfig
 from shopsignal.functions.columns import band, clip, minmax, nan_to_null, round9
-from shopsignal.functions.grouping import attach, quantiles, top_k_per_group, with_ordinal
+from shopsignal.functions.grouping import attach, materialize, quantiles, top_k_per_group, with_ordinal
 
 def _k_expr(level_col, cfg: ScoringConfig):
     lvl = F.col(level_col) if isinstance(level_col, str) else level_col
@@ -131,6 +131,16 @@ def content_scores(cb_norm: DataFrame) -> DataFrame:
                    .agg(F.max("cb_score").alias("cb_score")))
 
 
+def product_scores(content: DataFrame, pop: DataFrame) -> DataFrame:
+    """Content and popularity score of each product, null where unknown.
+
+    Candidates meet this table in one join by product. Adaptive execution can split a hot
+    product there, which it can't where a second join by product follows.
+    """
+    return (content.select("product_id", "cb_score")
+            .join(pop.select("product_id", "popularity_score"), "product_id", "full_outer"))
+
+
 def hybrid_recommend(cf_norm: DataFrame, content: DataFrame, pop: DataFrame,
                      levels: DataFrame, cfg: ScoringConfig = ScoringConfig()) -> DataFrame:
     """Blend CF, content and popularity into each user's ranked list.
@@ -140,8 +150,7 @@ def hybrid_recommend(cf_norm: DataFrame, content: DataFrame, pop: DataFrame,
     10 without one) by score rounded to 9 places, then product id.
     """
     cand = (cf_norm.select("user_id", "product_id", "cf_score")
-            .join(content.select("product_id", "cb_score"), "product_id", "left")
-            .join(pop.select("product_id", "popularity_score"), "product_id", "left")
+            .join(product_scores(content, pop), "product_id", "left")
             .join(levels.select("user_id", "activity_level"), "user_id", "left")
             .withColumn("cb_score", F.coalesce("cb_score", F.lit(0.0)))
             .withColumn("popularity_score", F.coalesce("popularity_score",
@@ -240,6 +249,8 @@ def catalog_lists(askers: DataFrame, ranked: DataFrame, seen: DataFrame,
                    .join(askers.select(*ids, "activity_level").distinct(), "user_id")
                    .join(ranked.select("activity_level", "product_id", "cat_rank"),
                          ["activity_level", "product_id"]))
+    # The whole history joined with its ranks is read twice below.
+    seen_ranked = materialize(seen_ranked, "seen-ranks")
     per = seen_ranked.join(askers.select(key, "list_len"), key).groupBy(key).agg(
         F.count(F.lit(1)).alias("_m"),
         F.max("list_len").alias("_l"))
@@ -304,8 +315,7 @@ def rerank(requests: DataFrame, cf_pairs: DataFrame, content: DataFrame, pop: Da
                        F.posexplode("candidates").alias("position", "product_id"))
     cf = cf_pairs.groupBy("user_id", "product_id").agg(F.max("cf_score").alias("cf_score"))
     scored = (items.join(cf, ["user_id", "product_id"], "left")
-              .join(content.select("product_id", "cb_score"), "product_id", "left")
-              .join(pop.select("product_id", "popularity_score"), "product_id", "left")
+              .join(product_scores(content, pop), "product_id", "left")
               .withColumn("cf_score", F.coalesce("cf_score", F.lit(0.0)))
               .withColumn("cb_score", F.coalesce("cb_score", F.lit(0.0)))
               .withColumn("popularity_score", F.coalesce("popularity_score",

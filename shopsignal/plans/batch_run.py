@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.config import ScoringConfig
-from shopsignal.functions.grouping import code_ids
+from shopsignal.functions.grouping import code_id_pairs, code_ids, materialize
 from shopsignal.operators import evaluation, model, scoring
 from shopsignal.plans import common
 from shopsignal.plans import content as content_jobs
@@ -30,13 +30,13 @@ def als_candidates(ratings: DataFrame, n: int = 20, rank: int = 12, reg: float =
                    iterations: int = 12, seed: int = 42) -> tuple[DataFrame, object]:
     """Top-n ALS predictions for every user of the rating history, and the fitted model.
 
-    Ids are coded with distributed ordinals (ALS needs integer ids); the
-    output has the CF candidate layout plus a rank.
+    Ids are coded with distributed ordinals (ALS needs 32-bit integer ids, so at most 2^31 users or
+    products); the output has the CF candidate layout plus a rank.
     """
     from pyspark.ml.recommendation import ALS
 
-    users = code_ids(ratings, "user_id", "user_idx")
-    products = code_ids(ratings, "product_id", "product_idx")
+    ratings = materialize(ratings.select("user_id", "product_id", "rating"), "training-ratings")
+    users, products = code_id_pairs(ratings, "user_id", "product_id")
     coded = (ratings.join(users, "user_id").join(products, "product_id")
              .select(F.col("user_idx").cast("int"), F.col("product_idx").cast("int"), "rating"))
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed, userCol="user_idx",
