@@ -67,18 +67,20 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, candidate_rows: int
     """The ``k`` best other rows of ``vectors`` (vec_id, weights) for each row where ``is_query`` holds.
 
     Returns query_id, rank (from 1), vec_id, score. Scores are exact 64-bit
-    integers. A null id or weight row takes no part; of a repeated id every
-    row counts as a candidate, but for queries of the same id.
+    integers. A null id or weight row takes no part. Each query id is answered
+    once, for the smallest of its weight rows if it is repeated; as candidates
+    all rows of a repeated id count, but for queries of the same id.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("weights").isNotNull())
     count = rows.count()
     blocks = -(-count // candidate_rows) or 1
-    query_blocks = -(-rows.where(is_query).count() // query_rows) or 1
+    asked = rows.where(is_query).groupBy("vec_id").agg(F.min("weights").alias("weights"))
+    query_blocks = -(-asked.count() // query_rows) or 1
     dealt = F.xxhash64("vec_id")
     candidates = rows.select(
         "vec_id", "weights", F.lit(False).alias("asks"), F.pmod(dealt, F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
-    queries = rows.where(is_query).select(
+    queries = asked.select(
         "vec_id", "weights", F.lit(True).alias("asks"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
         F.pmod(dealt, F.lit(query_blocks)).cast("int").alias("query_block"))

@@ -90,7 +90,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """Encode ``docs`` (doc_id, text) into files under ``path`` and list the files.
 
     Documents are dealt to files by ranges of doc_id; each ends with
-    ``end_id``. Null texts count as empty; null ids come first. Returns one row
+    ``end_id``. Null texts count as empty; null ids come first. Rows of one id
+    are in order of their texts' hashes and may fill several files. Returns one row
     per file: position, file, n_tokens. A repeated task writes a file of its
     own name, and only the listed files belong to the result.
     """
@@ -114,9 +115,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             yield pa.record_batch({"position": [first], "file": [name], "n_tokens": [writer.total]})
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (docs.select(F.col("doc_id").cast("long"), "text")
-               .repartitionByRange(parts, F.col("doc_id").asc_nulls_first())
-               .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
+    order = [F.col("doc_id").asc_nulls_first(), F.col("_hash")]
+    ordered = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_hash"))
+               .repartitionByRange(parts, *order).sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id()))
     listed = on_batches(ordered, write, "position long, file string, n_tokens long")
     manifest = f"{path}/files"

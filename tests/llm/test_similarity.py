@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm import jaccard_join
 from shopsignal.llm.jaccard_join import near_duplicate_groups
-from shopsignal.llm.minhash import compare_with_edits, near_copies, with_half_of_next
+from shopsignal.llm.minhash import compare_with_edits, fingerprint_documents, near_copies, with_half_of_next
 from shopsignal.llm.search import integer_vectors, search
 
 
@@ -124,3 +124,18 @@ def test_search_with_odd_vectors(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [
         (0, 1, 1, 81920), (0, 2, 2, 81920), (50, 1, 7, 0), (50, 2, 0, -65536)]
     assert search(vectors.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_a_repeated_query_is_answered_once(spark):
+    """Made-up vectors in which the query's id occurs three times, with two different vectors."""
+    rows = [(0, [1, 1]), (0, [1, 0]), (0, [1, 0]), *[(i, [i, -i]) for i in range(1, 8)]]
+    vectors = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    found = search(vectors, F.col("vec_id") % 50 == 0).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [
+        (1, 7, 7), (2, 6, 6), (3, 5, 5), (4, 4, 4), (5, 3, 3)]
+
+
+def test_fingerprints_come_with_groups_of_near_copies(spark, sf_mid, documents):
+    found = fingerprint_documents(spark, sf_mid).collect()
+    expected = {r.doc_id: r.component_id for r in near_duplicate_groups(documents).collect()}
+    assert {r.doc_id: r.component_id for r in found} == expected and len(found) == len(expected)
