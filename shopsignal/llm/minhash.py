@@ -181,11 +181,10 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, and the group of near copies it belongs to.
+    """Fingerprints of every document and of its edited text."""
+    return compare_with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
-    component_id is the smallest doc_id that links lead to. Rows that repeat an
-    id share the smallest of their groups; rows without an id have none.
-    """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    groups = near_copies(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return compare_with_edits(docs).join(groups, "doc_id", "left")
+
+def near_copy_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near copies among all documents, found by bands of their fingerprints."""
+    return near_copies(spark.read.parquet(f"{sf_dir}/documents.parquet"))

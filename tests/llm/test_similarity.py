@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm import jaccard_join
 from shopsignal.llm.jaccard_join import near_duplicate_groups
-from shopsignal.llm.minhash import compare_with_edits, fingerprint_documents, near_copies, with_half_of_next
+from shopsignal.llm.minhash import (
+    compare_with_edits,
+    fingerprint_documents,
+    near_copies,
+    near_copy_documents,
+    with_half_of_next,
+)
 from shopsignal.llm.search import integer_vectors, search
 
 
@@ -135,7 +141,9 @@ def test_a_repeated_query_is_answered_once(spark):
         (1, 7, 7), (2, 6, 6), (3, 5, 5), (4, 4, 4), (5, 3, 3)]
 
 
-def test_fingerprints_come_with_groups_of_near_copies(spark, sf_mid, documents):
-    found = fingerprint_documents(spark, sf_mid).collect()
-    expected = {r.doc_id: r.component_id for r in near_duplicate_groups(documents).collect()}
-    assert {r.doc_id: r.component_id for r in found} == expected and len(found) == len(expected)
+def test_document_jobs_cover_every_document(spark, sf_mid, documents):
+    ids = sorted(r.doc_id for r in documents.collect())
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(documents).collect()}
+    found = near_copy_documents(spark, sf_mid).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups and len(found) == len(ids)
+    assert sorted(r.doc_id for r in fingerprint_documents(spark, sf_mid).collect()) == ids
