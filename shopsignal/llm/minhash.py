@@ -157,7 +157,9 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     included. Texts without words link with nothing; equal texts always link.
 
     Equal sets are one node. Each node meets one partner of its band first, and only
-    nodes that are then still in different groups are compared with each other.
+    nodes that are then still in different groups are compared with each other. The
+    partner is the node whose bands are shared most: among copies that were edited
+    from one text, that text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -172,8 +174,12 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                                   "doc_id long, n_shingles long, node long, bands array<long>"), "bands")
     nodes = rows.where("node is not null").select("node", "bands").dropDuplicates(["node"])
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    partners = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
-    stars = materialize(banded.join(partners, "band").where("node != a").groupBy("a", F.col("node").alias("b"))
+    counts = banded.groupBy("band").count().where("count > 1")
+    shared = materialize(banded.join(counts, "band"), "shared-bands")
+    weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
+    partners = (shared.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("top"))
+                .select("band", F.col("top.node").alias("a")))
+    stars = materialize(shared.join(partners, "band").where("node != a").groupBy("a", F.col("node").alias("b"))
                         .agg(F.count(F.lit(1)).alias("share")), "candidates")
     wanted = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = materialize(shingle_sets(docs, wanted, SHINGLE), "shingle-sets")
