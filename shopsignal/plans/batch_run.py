@@ -58,6 +58,8 @@ def als_holdout_rmse(ratings: DataFrame, seed: int = 42, holdout: float = 0.1, *
     """RMSE of ALS and of the training mean on a seeded hash holdout of the history."""
     from pyspark.ml.recommendation import ALS
 
+    # Both parts, their codes and the mean read the history again.
+    ratings = materialize(ratings.select("seq", "user_id", "product_id", "rating"), "rating-history")
     h = F.pmod(F.xxhash64(F.lit(seed), "seq"), F.lit(1000)) < int(holdout * 1000)
     train, test = ratings.where(~h), ratings.where(h)
     users = code_ids(train, "user_id", "user_idx")
