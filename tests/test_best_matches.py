@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shopsignal.functions.best_matches import best_matches
+from shopsignal.operators.content import tfidf
 
 
 def _rows(spark, vectors):
@@ -40,3 +41,41 @@ def test_two_tables_with_long_and_short_vectors(spark, block_size):
     rows, others = rng.normal(size=(50, 3)), rng.normal(size=(5000, 3)) * rng.random((5000, 1))
     found = best_matches(_rows(spark, rows), _rows(spark, others), 6, 3, block_size)
     assert _lists(found) == _plain(rows @ others.T, 6)
+
+
+def test_each_pair_of_blocks_has_its_own_task(spark):
+    vectors = np.random.default_rng(3).normal(size=(300, 5))
+    tasks = spark.sparkContext.accumulator(0)
+    look = best_matches.__globals__["_in_blocks"]
+
+    def counted(*args):
+        run = look(*args)
+
+        def count(batches):
+            batches = list(batches)
+            tasks.add(len({(i, j) for b in batches for i, j in zip(b["i"].to_pylist(), b["j"].to_pylist())}) > 1)
+            yield from run(iter(batches))
+        return count
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(best_matches.__globals__, "_in_blocks", counted)
+        best_matches(_rows(spark, vectors), None, 4, 5, 30).collect()
+    assert tasks.value == 0
+
+
+def test_reviews_are_read_once_for_their_term_weights(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Reviews made up for the test; the last product has no term, but counts as one.
+    rows = [("a", "red lamp"), ("b", "red chair"), ("c", "lamp chair"), ("d", "")]
+    reviews = spark.createDataFrame(rows, "product_id string, combined_text string")
+    weights, vocab = tfidf(reviews.mapInArrow(seen, reviews.schema))
+    assert weights.count() == 6
+    assert {r["term"]: round(r["idf"], 9) for r in vocab.collect()} == dict.fromkeys(
+        ("red", "lamp", "chair"), round(float(np.log(5 / 3)) + 1, 9))
+    assert read.value == 4
