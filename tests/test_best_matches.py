@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shopsignal.functions.best_matches import best_matches
-from shopsignal.operators.content import tfidf
+from shopsignal.operators.content import similar_items, similar_items_approx, tfidf
 
 
 def _rows(spark, vectors):
@@ -63,6 +63,14 @@ def test_each_pair_of_blocks_has_its_own_task(spark):
     assert tasks.value == 0
 
 
+def test_vectors_that_a_sketch_would_not_shorten_lose_no_neighbour(spark):
+    vectors = np.random.default_rng(4).normal(size=(200, 6))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = _rows(spark, vectors).selectExpr("format_string('p%03d', name) as product_id", "idx", "w")
+    found = similar_items_approx(rows, n=5, dims=6, candidates=5)
+    assert sorted(found.drop("similarity_score").collect()) == sorted(similar_items(rows, n=5).drop("similarity_score").collect())
+
+
 def test_reviews_are_read_once_for_their_term_weights(spark):
     read = spark.sparkContext.accumulator(0)
 
