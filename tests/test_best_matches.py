@@ -64,9 +64,9 @@ def test_each_pair_of_blocks_has_its_own_task(spark):
 
 
 def test_vectors_that_a_sketch_would_not_shorten_lose_no_neighbour(spark):
-    vectors = np.random.default_rng(4).normal(size=(200, 6))
+    vectors = np.random.default_rng(4).normal(size=(2000, 6))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    rows = _rows(spark, vectors).selectExpr("format_string('p%03d', name) as product_id", "idx", "w")
+    rows = _rows(spark, vectors).selectExpr("format_string('p%04d', name) as product_id", "idx", "w")
     found = similar_items_approx(rows, n=5, dims=6, candidates=5)
     assert sorted(found.drop("similarity_score").collect()) == sorted(similar_items(rows, n=5).drop("similarity_score").collect())
 
