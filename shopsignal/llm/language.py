@@ -153,7 +153,9 @@ def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
 
     rows = (on_batches(docs.where(draw < share[F.col("lang")]).select("lang", "text"), run,
                        "lang string, x array<double>")
-            .select("lang", array_to_vector("x").alias("vector")).cache())
+            .select("lang", array_to_vector("x").alias("vector")))
+    # The sample is small, and every step of the training starts a task for each of its partitions.
+    rows = rows.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).cache()
     names = sorted({family(code) for code in languages})
     group = F.create_map(*[F.lit(v) for code in languages for v in (code, family(code))])[F.col("lang")]
     # With two families one machine tells them apart.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.grouping import materialize
-from shopsignal.llm.jaccard_join import PERCENT, grouped, node_of, shingle_sets, with_component
+from shopsignal.llm.jaccard_join import PERCENT, grouped, nodes_of, shingle_sets, with_component
 from shopsignal.llm.tasks import on_batches
 from shopsignal.llm.words import SHINGLE, hashed_words, mix, shingle_set, sliced
 
@@ -167,7 +167,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             sets = [shingle_set(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
             names = [bands(fingerprint(s)) if len(s) else None for s in sets]
             yield pa.record_batch([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                                   pa.array(map(node_of, sets), pa.int64()), pa.array(names, pa.list_(pa.int64()))],
+                                   pa.array(nodes_of(sets), pa.int64()), pa.array(names, pa.list_(pa.int64()))],
                                   ["doc_id", "n_shingles", "node", "bands"])
 
     rows = materialize(on_batches(docs.select(F.col("doc_id").cast("long"), "text"), run,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm import jaccard_join
+from shopsignal.llm import components, jaccard_join
 from shopsignal.llm.jaccard_join import near_duplicate_groups
 from shopsignal.llm.minhash import (
     compare_with_edits,
@@ -147,3 +147,25 @@ def test_document_jobs_cover_every_document(spark, sf_mid, documents):
     found = near_copy_documents(spark, sf_mid).collect()
     assert {r.doc_id: r.component_id for r in found} == groups and len(found) == len(ids)
     assert sorted(r.doc_id for r in fingerprint_documents(spark, sf_mid).collect()) == ids
+
+
+@pytest.mark.parametrize("task_links", [components.TASK_LINKS, 40])
+def test_components_of_long_paths_and_rings(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
+    names = np.random.default_rng(3).permutation(400).tolist()
+    paths = [names[:150], names[150:170], [*names[170:300], names[170]], names[300:302]]
+    links = [(a, b) for path in paths for a, b in zip(path, path[1:])]
+    links += [(b, a) for a, b in links[:30]] + [(names[399], names[399])]
+    found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == sorted({(a, min(path)) for path in paths for a in path})
+
+
+def test_small_components_take_few_jobs(spark):
+    """Links that fit one task need no rounds, however long their path is."""
+    links = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    context = spark.sparkContext
+    context.setJobGroup("path", "path")
+    found = components.components(links)
+    jobs = context.statusTracker().getJobIdsForGroup("path")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 8 and found.where("component = 0").count() == 2001
