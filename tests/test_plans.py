@@ -30,3 +30,9 @@ def test_clean_ratings_scan_is_pruned_and_filtered(spark, sf_small):
 def test_hybrid_ranking_limits_before_the_shuffle(spark, sf_small):
     text = plan_text(batch_run.content_hybrid_recommend_job(spark, sf_small))
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_product_detail_sums_ratings_up_before_the_join(spark, sf_small):
+    """A product with a tenth of all ratings must not bring them into one task of a join."""
+    text = plan_text(aj.product_detail_job(spark, sf_small))
+    assert "LeftSemi" not in text and text.count("Join") == 1
