@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,18 @@ def test_combine_features_blocks(spark):
     assert got["p3"] == pytest.approx([0.0, 0.0, 0.3, 0.0, 0.0, 0.0, 0.1, 0.0])
 
 
+def test_long_vectors_take_time_by_their_length(spark):
+    """The length of a vector is summed up once; once per number, this would take minutes."""
+    from shopsignal.functions.columns import unit_length
+    from shopsignal.operators import content
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda i: i.cast("double"))
+    row = spark.range(1).repartition(1).select(numbers.alias("v"))
+    began = time.time()
+    unit, block = row.select(unit_length("v")[39_999], content._unit_block(F.col("v"), 0.5)[39_999]).first()
+    assert time.time() - began < 30
+    assert unit == pytest.approx(40_000 / sum(i * i for i in range(40_001)) ** 0.5) and block == pytest.approx(unit / 2)
+
+
 def test_content_hybrid_lists_are_well_formed(spark, sf_small):
     recs = batch_run.content_hybrid_recommend_job(spark, sf_small)
     rows = recs.collect()
