@@ -85,6 +85,28 @@ def test_groups_with_common_lines_and_near_copies(spark, monkeypatch):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_sketches_tell_large_sets_apart(spark):
+    """Two sets that share half of their shingles, and a linked pair, each with a smaller partner."""
+    rng = np.random.default_rng(5)
+    names = rng.integers(0, 1 << 63, 12000).astype(np.uint64)
+    sets = [names[:6000], names[3000:9000], names[200:6000], names[:4000]]
+    rows = [(i, len(s), bytearray(np.sort(s).tobytes()), jaccard_join.parities(s).tolist()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, n long, shingles binary, parities array<long>")
+
+    def differ(a, b):
+        words = min(len(rows[a][3]), len(rows[b][3]))
+        x, y = [table.where(F.col("node") == i).select(jaccard_join.folded("parities", F.lit(words))).first()[0]
+                for i in (a, b)]
+        return sum((i ^ j).bit_count() if i ^ j >= 0 else ((i ^ j) + (1 << 64)).bit_count() for i, j in zip(x, y, strict=True))
+
+    assert 180 * differ(0, 1) > 20 * 12000
+    assert differ(0, 2) <= 200 and differ(0, 3) <= 2000
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (2, 3)], "a long, b long")
+    # A set may be there twice, once for each task that met it.
+    found = jaccard_join.compared(pairs, table.union(table), 80).collect()
+    assert sorted((r.a, r.b) for r in found) == [(0, 2)]
+
+
 @pytest.mark.parametrize("table", ["documents", "odd_documents", "no_documents"])
 def test_fingerprints_of_edited_texts(table, request):
     docs = request.getfixturevalue(table)
