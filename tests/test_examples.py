@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.config import ScoringConfig
-from shopsignal.operators import analytics, cleaning, evaluation, scoring
+from shopsignal.operators import analytics, cleaning, evaluation, model, scoring
 
 RATINGS = [("A", 5.0, "u1"), ("A", 5.0, "u2"), ("A", 5.0, "u3"), ("A", 5.0, "u4"),
            ("B", 1.0, "u1"), ("B", 3.0, "u2"), ("B", 5.0, "u3"),
@@ -81,6 +81,14 @@ def test_adaptive_k_off_gives_ten(spark, ratings):
     assert {r.k for r in lv.collect()} == {10}
 
 
+def test_cf_score_matrix_repeats_and_missing_ids(spark):
+    rows = [("u1", "p1", 0.5), ("u1", "p1", 0.7), (None, "p1", 0.9), ("u2", None, 0.3), ("u3", "p0", 0.1)]
+    scores = spark.createDataFrame(rows, "user_id string, product_id string, cf_score double")
+    found = sorted(tuple(r) for r in model.cf_score_matrix(scores).collect())
+    assert found == [(0, 1, "u1", "p1", 0.7), (2, 0, "u3", "p0", 0.1)]
+    assert model.cf_score_matrix(scores.limit(0)).count() == 0
+
+
 def _recs(spark, rows):
     return spark.createDataFrame(rows, "user_id string, rank long, product_id string, hybrid_score double")
 

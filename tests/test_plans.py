@@ -36,3 +36,10 @@ def test_product_detail_sums_ratings_up_before_the_join(spark, sf_small):
     """A product with a tenth of all ratings must not bring them into one task of a join."""
     text = plan_text(aj.product_detail_job(spark, sf_small))
     assert "LeftSemi" not in text and text.count("Join") == 1
+
+
+def test_cf_score_matrix_reads_each_candidate_once(spark, sf_small):
+    """The codes of users and products need the scored pairs too, which are written for that."""
+    read = rj.cf_score_matrix_job(spark, sf_small).inputFiles()
+    assert any("cf-pairs" in file for file in read)
+    assert not any("cf_scores" in file for file in read)
