@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shopsignal.functions.best_matches import best_matches
+from shopsignal.functions.best_matches import best_matches, deal_to_lines
 from shopsignal.operators.content import similar_items, similar_items_approx, tfidf
 
 
@@ -63,6 +63,18 @@ def test_each_pair_of_blocks_has_its_own_task(spark):
     assert tasks.value == 0
 
 
+@pytest.mark.parametrize("p", [1, 2, 5])
+def test_any_two_rows_are_compared_on_one_line(spark, p):
+    names = range(-3, 57)
+    rows = spark.createDataFrame([(i, [0], [1.0]) for i in names], "name long, idx array<int>, w array<double>")
+    lines = {}
+    for r in deal_to_lines(rows, p).collect():
+        lines.setdefault((r["i"], r["j"]), []).append((r["side"], r["name"]))
+    pairs = [(a, b) for line in lines.values() for s, a in line for t, b in line if s != t]
+    assert sorted(pairs) == [(a, b) for a in names for b in names if a != b]
+    assert sum(map(len, lines.values())) == len(names) * (p + 1 if p > 1 else 1)
+
+
 def test_vectors_that_a_sketch_would_not_shorten_lose_no_neighbour(spark):
     vectors = np.random.default_rng(4).normal(size=(2000, 6))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
